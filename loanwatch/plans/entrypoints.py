@@ -8,15 +8,19 @@ fresh workspace below ``spark.checkpoint.dir`` and return the stored table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loanwatch.operators import apc
 from loanwatch.operators import bureau as bu
+from loanwatch.operators import forecast as fc
 from loanwatch.operators import history as hi
 from loanwatch.operators import monitoring as mon
 from loanwatch.operators import rollrates as rr
 from loanwatch.operators import snapshots as sn
 from loanwatch.operators import vintage as vc
-from loanwatch.plans.monthly import DEFAULT_AS_OF, MonthlyRun
+from loanwatch.plans.monthly import DEFAULT_AS_OF, ForecastRun, MonthlyRun
 from loanwatch.sources.stage import Workspace
 from loanwatch.sources.tables import InputTables
 
@@ -148,3 +152,119 @@ def approx_distinct_borrowers_by_month(spark: SparkSession, warehouse_dir: str)
 
 def approx_balance_quantiles_by_cohort(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return mon.approx_balance_quantiles_by_cohort(_clean(spark, warehouse_dir), DEFAULT_AS_OF)
+
+
+# -- age-period-cohort model ---------------------------------------------------------
+
+def _shared(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_AS_OF) -> ForecastRun:
+    """The session's run for these inputs: finished stages and the trained model are reused."""
+    key = hashlib.sha1(f"{warehouse_dir}|{as_of}".encode()).hexdigest()[:12]
+    return ForecastRun(InputTables(spark, warehouse_dir), Workspace.shared(spark, key), as_of,
+                       reuse=True)
+
+
+def apc_cells(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).apc_cells()
+
+
+def period_cohort_calendars(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return apc.period_cohort_calendars(_shared(spark, warehouse_dir).vintage_cube())
+
+
+def apc_period_effects(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).apc_period()
+
+
+def apc_cohort_effects(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).apc_cohort()
+
+
+def apc_age_effects(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).apc_age()
+
+
+def apc_period_with_drift(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).apc_period_with_drift()
+
+
+def apc_fit_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).apc_summary()
+
+
+def apc_fitted_cells(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).apc_fitted_cells()
+
+
+def fit_apc_effects(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).apc_effects()
+
+
+def apc_by_segment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    cells = apc.apc_cells(vintage_cube_by_segment(spark, warehouse_dir), SEGMENT)
+    return apc.apc_by_segment(cells, SEGMENT)
+
+
+# -- features and forecast -----------------------------------------------------------
+
+def aligned_monthly_series(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).aligned_series()
+
+
+def smoothed_features(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).smoothed()
+
+
+def lag_matrix(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).lagged()
+
+
+def trend_slopes(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).trend()
+
+
+def trend_labels(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).labels().select("month", "deter", "updn", "updn1", "target")
+
+
+def stale_feature_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).stale()
+
+
+def model_frame(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).model_frame()
+
+
+def holdout_split(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).split()
+
+
+def forest_cv_tuning(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).cv_results()
+
+
+def refit_forecast_model(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).refit()
+
+
+def holdout_metrics(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).metrics()
+
+
+def score_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).scored()
+
+
+def forecast_long_form(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return fc.forecast_long_form(score_forecast(spark, warehouse_dir))
+
+
+def forecast_alerts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).alerts()
+
+
+def latest_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return fc.latest_forecast(forecast_alerts(spark, warehouse_dir))
+
+
+def monthly_forecast_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _shared(spark, warehouse_dir).forecast_archive()

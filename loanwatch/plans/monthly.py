@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanwatch.functions.dates import as_month
+from pyspark.ml import PipelineModel
+
+from loanwatch.operators import apc
 from loanwatch.operators import bureau as bu
+from loanwatch.operators import features as fe
+from loanwatch.operators import forecast as fc
 from loanwatch.operators import history as hi
 from loanwatch.operators import indicators as ind
 from loanwatch.operators import monitoring as mon
@@ -28,20 +33,23 @@ from loanwatch.sources.stage import Workspace
 from loanwatch.sources.tables import InputTables
 
 DEFAULT_AS_OF = date(2020, 2, 1)
+MODEL_NAME = "period_forest"
 
 
 class MonthlyRun:
     """Stages of the monthly process for one ``as_of`` over one set of inputs."""
 
     def __init__(self, tables: InputTables, workspace: Workspace, as_of=DEFAULT_AS_OF,
-                 reuse: bool = False, by: tuple[str, ...] = ()):
+                 reuse: bool = False, by: tuple[str, ...] = (), models: Workspace | None = None):
         self.tables = tables
         self.ws = workspace
+        self.models = models or workspace
         self.as_of = as_month(as_of)
         self.reuse = reuse
         self.by = tuple(by)
         self.built: list[str] = []
         self._memo: dict[str, DataFrame] = {}
+        self._fits: dict = {}
 
     @property
     def spark(self):
@@ -136,3 +144,144 @@ class MonthlyRun:
     def monitoring_report(self) -> DataFrame:
         return mon.portfolio_monitoring_report(self.delinquency_rates(), self.roll_rates(),
                                                self.risk_shares(), self.as_of)
+
+
+class ForecastRun(MonthlyRun):
+    """The monthly run plus the APC fit, the features and the period-effect forest."""
+
+    # -- APC -------------------------------------------------------------------------
+    def apc_cells(self) -> DataFrame:
+        return self.stage("apc_cells", lambda: apc.apc_cells(self.vintage_cube()))
+
+    def apc_fit(self) -> "apc.ApcFit":
+        if "_fit" not in self._fits:
+            self._fits["_fit"] = apc.ApcFit(self.apc_cells())
+        return self._fits["_fit"]
+
+    def apc_period(self) -> DataFrame:
+        return self.stage("apc_period", lambda: self.apc_fit().period_effects())
+
+    def apc_cohort(self) -> DataFrame:
+        return self.stage("apc_cohort", lambda: self.apc_fit().cohort_effects())
+
+    def apc_age(self) -> DataFrame:
+        return self.stage("apc_age", lambda: self.apc_fit().age_effects())
+
+    def apc_summary(self) -> DataFrame:
+        return self.stage("apc_summary", lambda: self.apc_fit().summary())
+
+    def apc_period_with_drift(self) -> DataFrame:
+        return self.stage("apc_period_drift", lambda: self.apc_fit().period_effects("APC"))
+
+    def apc_fitted_cells(self) -> DataFrame:
+        return self.stage("apc_fitted_cells", lambda: self.apc_fit().fitted_cells())
+
+    def apc_effects(self) -> DataFrame:
+        """Store age, period and cohort tables and the fit summary; return the three as one table."""
+        age, per, coh = self.apc_age(), self.apc_period(), self.apc_cohort()
+        self.apc_summary()
+        return apc.effects_table(age, per, coh)
+
+    # -- features --------------------------------------------------------------------
+    def aligned_series(self) -> DataFrame:
+        return self.stage("aligned_series", lambda: fe.aligned_monthly_series(
+            self.macro_series(), self.housing_series(), self.apc_period(), self.risk_shares(),
+            self.roll_rates(), self.delinquency_rates(), self.as_of))
+
+    def smoothed(self) -> DataFrame:
+        return fe.smoothed_features(self.aligned_series())
+
+    def lagged(self) -> DataFrame:
+        return self.stage("lag_matrix", lambda: fe.lag_matrix(self.smoothed()))
+
+    def trend(self) -> DataFrame:
+        return fe.trend_slopes(self.smoothed())
+
+    def labels(self) -> DataFrame:
+        return fe.trend_labels(self.trend())
+
+    def stale(self) -> DataFrame:
+        return self.stage("stale_features", lambda: fe.stale_features(self.lagged(), self.as_of))
+
+    def model_frame(self) -> DataFrame:
+        def build():
+            stale = [r.feature for r in self.stale().collect()]
+            return fe.model_frame(self.lagged(), self.labels(), stale, self.as_of)
+        return self.stage("model_frame", build)
+
+    # -- forest ------------------------------------------------------------------------
+    def split(self) -> DataFrame:
+        return fc.holdout_split(self.model_frame())
+
+    def training_rows(self) -> DataFrame:
+        return self.model_frame().join(self.split().where(F.col("split") == "train").select("month"),
+                                       "month", "left_semi")
+
+    def holdout_rows(self) -> DataFrame:
+        return self.model_frame().join(self.split().where(F.col("split") == "holdout").select("month"),
+                                       "month", "left_semi")
+
+    def tuning_rows(self) -> DataFrame:
+        """Rows the forest is tuned and trained on: the training months.
+
+        When fewer training months than folds remain (a short labelled
+        history with a 12-month holdout), every labelled month is used
+        instead, so a model still exists; its holdout errors are then
+        in-sample and only show that the pipeline runs.
+        """
+        train = self.training_rows()
+        if train.count() >= fc.FOLDS:
+            return train
+        return self.model_frame().where(F.col(fc.LABEL).isNotNull())
+
+    def refit(self) -> DataFrame:
+        """Tune by cross-validation on training months, save the best forest, predict the holdout.
+
+        Stores the tuning table, the holdout predictions and their metrics; a
+        resumed run with all three and the model stored reuses them.
+        """
+        done = all(self.ws.exists(n) for n in ("forest_cv", "holdout_predictions", "holdout_metrics"))
+        if self.reuse and done and self.models.model_exists(MODEL_NAME):
+            return self.stage("holdout_predictions", None)
+        frame = self.model_frame()
+        predictors = fc.predictors_of(frame)
+        cv, grid = fc.forest_cv(self.tuning_rows(), predictors)
+        best = cv.bestModel
+        best.write().overwrite().save(self.models.model_path(MODEL_NAME))
+        self._fits["model"] = best
+        self.ws.write(fc.cv_table(self.spark, grid, list(cv.avgMetrics)), "forest_cv")
+        pred = self.ws.write(fc.score(self.holdout_rows(), best), "holdout_predictions")
+        self.ws.write(fc.holdout_metrics(pred, self.training_rows()), "holdout_metrics")
+        for name in ("forest_cv", "holdout_predictions", "holdout_metrics"):
+            self._memo.pop(name, None)
+        return pred
+
+    def cv_results(self) -> DataFrame:
+        self.refit()
+        return self.ws.read("forest_cv")
+
+    def metrics(self) -> DataFrame:
+        self.refit()
+        return self.ws.read("holdout_metrics")
+
+    def model(self) -> PipelineModel:
+        """The stored forest; trained by ``refit`` first when none is stored."""
+        if "model" not in self._fits:
+            if self.models.model_exists(MODEL_NAME):
+                self._fits["model"] = PipelineModel.load(self.models.model_path(MODEL_NAME))
+            else:
+                self.refit()
+        return self._fits["model"]
+
+    def scored(self) -> DataFrame:
+        return fc.score(self.model_frame(), self.model())
+
+    def alerts(self) -> DataFrame:
+        return fc.forecast_alerts(fc.forecast_long_form(self.scored()))
+
+    def forecast_archive(self) -> DataFrame:
+        """Write this run's alerts to the archive partition of ``as_of``, replacing only it."""
+        out = self.alerts().select(F.lit(self.as_of).alias("as_of"), "month", "key", "val", "level")
+        self.ws.write_partitions(out, "forecast_archive", ["as_of"])
+        return (self.ws.read("forecast_archive").where(F.col("as_of") == F.lit(self.as_of))
+                .select("as_of", "month", "key", "val", "level"))

@@ -32,6 +32,21 @@ def build_session(master: str | None = None, app_name: str = "loanwatch",
     return builder.getOrCreate()
 
 
+def ship_package_code() -> None:
+    """Send this package's code with pickled functions, so Python workers need no install.
+
+    ``applyInPandas`` functions refer to package modules; registering the
+    package with cloudpickle serialises them by value instead of by name.
+    """
+    import loanwatch
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(loanwatch)
+    except ValueError:
+        pass
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
