@@ -63,8 +63,15 @@ class Workspace:
         """
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
+        self._mark_done(name)
         return self.read(name)
 
+    def _mark_done(self, name: str) -> None:
+        """Write the success marker a dynamic overwrite leaves in its staging folder only."""
+        fs, jpath = self._fs(self.path(name) + "/_SUCCESS")
+        if not fs.exists(jpath):
+            fs.create(jpath, True).close()
+
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
