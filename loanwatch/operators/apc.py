@@ -199,8 +199,9 @@ class ApcFit:
         self.levels = Levels.from_rows(_level_rows(cells))
         if self.p0 not in set(self.levels.kept("P").tolist()):
             raise ValueError(f"reference period {reference_period} has no events or no cells")
-        self.design = self.levels.design()
-        self.frame = _design_frame(without_empty_levels(cells, self.levels), self.design).persist()
+        kept = without_empty_levels(cells, self.levels)
+        self.design = Levels.from_rows(_level_rows(kept)).design()
+        self.frame = _design_frame(kept, self.design).persist()
         self.model = _glm("x_apc").fit(self.frame)
         self.b = self.model.coefficients.toArray()
         self.fitted = self.model.transform(self.frame).persist()
@@ -281,17 +282,22 @@ def _f(v):
 
 # -- many segments at once -------------------------------------------------------------
 
-def _segment_effects(pdf: pd.DataFrame, p0: int, parm: str, scale: float) -> pd.DataFrame:
-    """Fit one segment's cells in-task and return its effect rows (empty without ``p0``)."""
+def _pandas_levels(pdf: pd.DataFrame) -> Levels:
     rows = []
     for kind in ("A", "P", "C"):
         g = pdf.groupby(kind).agg(d=("D", "sum"), n=("D", "size")).reset_index()
         rows += [(kind, int(level), int(d), int(n)) for level, d, n in zip(g[kind], g["d"], g["n"])]
-    levels = Levels.from_rows(rows)
+    return Levels.from_rows(rows)
+
+
+def _segment_effects(pdf: pd.DataFrame, p0: int, parm: str, scale: float) -> pd.DataFrame:
+    """Fit one segment's cells in-task and return its effect rows (empty without ``p0``)."""
+    levels = _pandas_levels(pdf)
     if p0 not in set(levels.kept("P").tolist()):
         return pd.DataFrame(columns=[f.name for f in EFFECT_SCHEMA.fields])
-    design = levels.design()
-    kept = pdf[pdf["A"].isin(design.ages) & pdf["P"].isin(design.periods) & pdf["C"].isin(design.cohorts)]
+    kept = pdf[pdf["A"].isin(levels.kept("A")) & pdf["P"].isin(levels.kept("P"))
+               & pdf["C"].isin(levels.kept("C"))]
+    design = _pandas_levels(kept).design()
     pos = [np.searchsorted(arr, kept[k].to_numpy()) for k, arr in
            (("A", design.ages), ("P", design.periods), ("C", design.cohorts))]
     cols = design.columns(*pos)
