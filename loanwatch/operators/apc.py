@@ -32,6 +32,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, StringType,
 
 from loanwatch.functions.dates import whole_months
 from loanwatch.operators import apc_math as am
+from loanwatch.operators.vintage import VINTAGE_CUBE_SQL
 from loanwatch.session import ship_package_code
 
 FIRST_PERIOD = date(2007, 1, 1)
@@ -343,3 +344,22 @@ def effects_table(age: DataFrame, period: DataFrame, cohort: DataFrame) -> DataF
     c = cohort.select(F.lit("cohort").alias("effect"), F.col("C").alias("idx"),
                       F.col("cohort").alias("month"), F.col("crr").alias("estimate"), "lo", "up")
     return a.unionByName(p).unionByName(c)
+
+
+APC_CELLS_SQL = f"""
+SELECT month, cohort, mob AS A,
+       CAST(date_diff('month', DATE '2007-01-01', month) + 1 AS INTEGER) AS P,
+       CAST(date_diff('month', DATE '2007-01-01', month) + 1 - mob AS INTEGER) AS C,
+       dq2_n AS D, active_n AS Y, dq2_n / active_n AS rate
+FROM ({VINTAGE_CUBE_SQL}) cube
+WHERE mob >= 3 AND active_n > 0
+"""
+
+PERIOD_COHORT_CALENDARS_SQL = f"""
+WITH cube AS ({VINTAGE_CUBE_SQL}),
+kinds AS (SELECT DISTINCT 'period' AS kind, month FROM cube
+          UNION SELECT DISTINCT 'cohort' AS kind, cohort AS month FROM cube)
+SELECT kind, month, CAST(dense_rank() OVER (PARTITION BY kind ORDER BY month) AS INTEGER) AS rank,
+       CAST(date_diff('month', min(month) OVER (PARTITION BY kind), month) + 1 AS INTEGER) AS "offset"
+FROM kinds
+"""

@@ -50,3 +50,33 @@ def approx_balance_quantiles_by_cohort(clean: DataFrame, as_of: date,
         F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("cohort_year", "n", F.col("_q")[0].cast("bigint").alias("p50"),
                       F.col("_q")[1].cast("bigint").alias("p90"))
+
+
+def risk_shares_sql(history_sql: str) -> str:
+    """Risk shares over the rows of ``history_sql`` (a full exposure-history query)."""
+    return f"""
+WITH h AS ({history_sql}),
+s AS (
+  SELECT month,
+    sum(CASE WHEN grade IN (0, 8, 9, 10) THEN balance ELSE 0 END) AS subprime_bal,
+    sum(CASE WHEN multi_debt = 1 THEN balance ELSE 0 END) AS multi_debt_bal,
+    sum(CASE WHEN low_credit = 1 THEN balance ELSE 0 END) AS low_credit_bal,
+    sum(CASE WHEN latent_default = 1 THEN balance ELSE 0 END) AS latent_default_bal,
+    sum(balance) AS total_bal
+  FROM h WHERE grade IS NOT NULL GROUP BY month)
+SELECT *, subprime_bal / nullif(total_bal, 0) AS subprime_share,
+       multi_debt_bal / nullif(total_bal, 0) AS multi_debt_share,
+       low_credit_bal / nullif(total_bal, 0) AS low_credit_share,
+       latent_default_bal / nullif(total_bal, 0) AS latent_default_share
+FROM s"""
+
+
+def portfolio_monitoring_report_sql(rates_sql: str, rolls_sql: str, shares_sql: str) -> str:
+    return f"""
+WITH cal AS (SELECT unnest(generate_series(DATE '2006-01-01', DATE '2020-02-01', INTERVAL 1 MONTH))::DATE AS month)
+SELECT c.month, r.dq_rate_n, r.dq_rate_bal, o.roll1, o.roll2, o.roll3, o.roll4,
+       s.subprime_share, s.multi_debt_share, s.low_credit_share, s.latent_default_share
+FROM cal c
+LEFT JOIN ({rates_sql}) r ON r.month = c.month
+LEFT JOIN ({rolls_sql}) o ON o.month = c.month
+LEFT JOIN ({shares_sql}) s ON s.month = c.month"""

@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanwatch.functions.dates import month_start, whole_months
+from loanwatch.functions.dates import month_spine, month_start, whole_months
 from loanwatch.functions.numeric import in_units, ratio
-from loanwatch.operators.snapshots import CLEAN_LOAN_SNAPSHOTS_SQL
+from loanwatch.operators.snapshots import CLEAN_LOAN_SNAPSHOTS_SQL, version_rank
 
 FIRST_PERIOD = date(2007, 1, 1)
 FIRST_COHORT = date(2006, 1, 1)
@@ -118,3 +118,76 @@ DELINQUENCY_RATES_BY_SEGMENT_SQL = _with_clean(f"""cube AS ({_cube_sql('area_cod
 SELECT area_code, month, sum(dq2_n) / nullif(sum(active_n), 0) AS dq_rate_n,
        sum(dq2_bal) / nullif(sum(active_bal), 0) AS dq_rate_bal
 FROM cube GROUP BY area_code, month""")
+
+
+def delinquency_rates_as_seen(snapshots: DataFrame, as_of_months: Sequence[date]) -> DataFrame:
+    """Delinquency rates per ``(as_of, month)`` from the rows loaded by each as-of close.
+
+    A delivery is visible at ``as_of`` when its month is at most ``as_of``
+    and it was loaded before the first day of the second month after
+    ``as_of``: from ``greatest(month, loaded month - 1)`` on. Among visible
+    deliveries of a loan-month the cleaning rule picks the best, and since
+    later loads are visible later, each delivery is the pick from its own
+    visibility month until the next delivery becomes visible. One window over
+    loan-months gives those intervals; the measures are summed per
+    ``(month, interval)`` and only these few aggregates are spread over the
+    as-of months, so the snapshot rows are never copied per as-of month.
+    """
+    months = sorted({m.replace(day=1) for m in as_of_months})
+    loaded = F.trunc(F.col("loaded_at").cast("date"), "MM")
+    visible = F.greatest(F.col("month"), F.add_months(loaded, -1))
+    w = Window.partitionBy("loan_id", "month").orderBy(version_rank(snapshots))
+    versions = snapshots.withColumn("vis_from", visible).withColumn(
+        "vis_to", F.lead("vis_from").over(w))
+    live = vintage_scope(versions.where(F.col("vis_to").isNull() | (F.col("vis_to") > F.col("vis_from"))))
+    ppd, bal = F.col("ppd"), F.col("balance")
+    parts = live.groupBy("month", "vis_from", "vis_to").agg(
+        F.count_if((ppd >= 2) & (bal > 0)).alias("dq2_n"), F.count_if(bal > 0).alias("active_n"),
+        F.sum(F.when(ppd >= 2, bal)).alias("dq2_bal"), F.sum(bal).alias("active_bal"))
+    last = F.lit(months[-1])
+    span = month_spine(F.greatest(F.col("vis_from"), F.lit(months[0])),
+                       F.least(F.coalesce(F.add_months(F.col("vis_to"), -1), last), last))
+    spread = parts.where(F.greatest(F.col("vis_from"), F.lit(months[0])) <= F.least(
+        F.coalesce(F.add_months(F.col("vis_to"), -1), last), last))
+    spread = spread.withColumn("as_of", F.explode(span)).where(F.col("as_of").isin(*months))
+    return spread.groupBy("as_of", "month").agg(
+        ratio(F.sum("dq2_n"), F.sum("active_n")).alias("dq_rate_n"),
+        ratio(in_units(F.sum("dq2_bal")), in_units(F.sum("active_bal"))).alias("dq_rate_bal"))
+
+
+def as_of_range(first: date, last: date) -> list[date]:
+    out, m = [], first.replace(day=1)
+    while m <= last:
+        out.append(m)
+        m = date(m.year + m.month // 12, m.month % 12 + 1, 1)
+    return out
+
+
+DELINQUENCY_RATES_AS_SEEN_SQL = f"""
+WITH as_of_months AS (SELECT unnest(generate_series(DATE '2019-03-01', DATE '2020-02-01', INTERVAL 1 MONTH))::DATE AS as_of),
+seen AS (
+  SELECT a.as_of, s.* FROM as_of_months a JOIN loan_snapshots s
+    ON s.month <= a.as_of AND s.loaded_at < (a.as_of + INTERVAL 2 MONTH)),
+clean AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY as_of, loan_id, month
+      ORDER BY loaded_at DESC NULLS LAST, ppd DESC NULLS LAST, balance DESC NULLS LAST,
+               writeoff DESC NULLS LAST, subclass DESC NULLS LAST, product DESC NULLS LAST,
+               orig_date DESC NULLS LAST, customer_id DESC NULLS LAST,
+               receipt_no DESC NULLS LAST, area_code DESC NULLS LAST) AS rn
+    FROM seen) WHERE rn = 1),
+cube AS (
+  SELECT as_of, month, date_trunc('month', orig_date) AS cohort,
+         count(*) FILTER (WHERE ppd >= 2 AND balance > 0) AS dq2_n,
+         count(*) FILTER (WHERE balance > 0) AS active_n,
+         CAST(sum(balance) FILTER (WHERE ppd >= 2) AS DOUBLE) / 100000000 AS dq2_bal,
+         CAST(sum(balance) AS DOUBLE) / 100000000 AS active_bal
+  FROM clean
+  WHERE month >= DATE '2007-01-01' AND subclass IN ('11', '12')
+    AND (balance > 0 OR writeoff > 0) AND orig_date >= DATE '2006-01-01'
+  GROUP BY ALL)
+SELECT as_of, month, sum(dq2_n) / nullif(sum(active_n), 0) AS dq_rate_n,
+       sum(dq2_bal) / nullif(sum(active_bal), 0) AS dq_rate_bal
+FROM cube GROUP BY as_of, month
+"""

@@ -9,6 +9,7 @@ fresh workspace below ``spark.checkpoint.dir`` and return the stored table.
 from __future__ import annotations
 
 import hashlib
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,9 @@ from loanwatch.operators import monitoring as mon
 from loanwatch.operators import rollrates as rr
 from loanwatch.operators import snapshots as sn
 from loanwatch.operators import vintage as vc
+from loanwatch.plans import segments as seg
 from loanwatch.plans.monthly import DEFAULT_AS_OF, ForecastRun, MonthlyRun
+from loanwatch.plans.monthly import backfill_forecast_archive as backfill
 from loanwatch.sources.stage import Workspace
 from loanwatch.sources.tables import InputTables
 
@@ -268,3 +271,44 @@ def latest_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def monthly_forecast_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return _shared(spark, warehouse_dir).forecast_archive()
+
+
+# -- many segments, restarts and backfills ---------------------------------------------
+
+def trend_labels_by_segment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return seg.trend_labels_by_segment(_shared(spark, warehouse_dir))
+
+
+def pooled_segment_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return seg.pooled_segment_forecast(_shared(spark, warehouse_dir))
+
+
+def resume_monthly_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """A monthly run stopped after its first stages, then restarted in the same workspace.
+
+    The restarted run reads the finished stages back and builds only the rest;
+    its archive rows equal those of an uninterrupted run.
+    """
+    tables = InputTables(spark, warehouse_dir)
+    models = _shared(spark, warehouse_dir).ws
+    ws = Workspace.fresh(spark, "resume")
+    stopped = ForecastRun(tables, ws, DEFAULT_AS_OF, models=models)
+    stopped.delinquency_rates()
+    stopped.roll_rates()
+    stopped.risk_shares()
+    resumed = ForecastRun(tables, ws, DEFAULT_AS_OF, reuse=True, models=models)
+    return resumed.forecast_archive()
+
+
+BACKFILL_MONTHS = (date(2019, 12, 1), date(2020, 1, 1), date(2020, 2, 1))
+
+
+def backfill_forecast_archive(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    tables = InputTables(spark, warehouse_dir)
+    models = _shared(spark, warehouse_dir).ws
+    return backfill(tables, Workspace.fresh(spark, "backfill"), BACKFILL_MONTHS, models)
+
+
+def vintage_cube_multi_asof(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    months = vc.as_of_range(date(2019, 3, 1), DEFAULT_AS_OF)
+    return vc.delinquency_rates_as_seen(_tables(spark, warehouse_dir).loan_snapshots, months)

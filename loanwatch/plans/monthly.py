@@ -34,16 +34,24 @@ from loanwatch.sources.tables import InputTables
 
 DEFAULT_AS_OF = date(2020, 2, 1)
 MODEL_NAME = "period_forest"
+# Stages that do not depend on the as-of month; runs for several as-of months
+# can share one stored copy of each.
+AS_OF_FREE = {"clean_snapshots", "quarantine", "vintage_cube", "delinquency_rates", "apc_cells",
+              "apc_period", "apc_cohort", "apc_age", "apc_summary", "apc_period_drift",
+              "apc_fitted_cells", "housing_series"}
 
 
 class MonthlyRun:
     """Stages of the monthly process for one ``as_of`` over one set of inputs."""
 
     def __init__(self, tables: InputTables, workspace: Workspace, as_of=DEFAULT_AS_OF,
-                 reuse: bool = False, by: tuple[str, ...] = (), models: Workspace | None = None):
+                 reuse: bool = False, by: tuple[str, ...] = (), models: Workspace | None = None,
+                 shared: Workspace | None = None, archive: Workspace | None = None):
         self.tables = tables
         self.ws = workspace
         self.models = models or workspace
+        self.shared = shared
+        self.archive = archive or workspace
         self.as_of = as_month(as_of)
         self.reuse = reuse
         self.by = tuple(by)
@@ -59,10 +67,13 @@ class MonthlyRun:
         """Stored stage ``name``: reused when allowed and finished, else built and written."""
         if name in self._memo:
             return self._memo[name]
-        if self.reuse and self.ws.exists(name):
-            df = self.ws.read(name)
+        ws, reuse = self.ws, self.reuse
+        if self.shared is not None and name in AS_OF_FREE:
+            ws, reuse = self.shared, True
+        if reuse and ws.exists(name):
+            df = ws.read(name)
         else:
-            df = self.ws.write(build(), name, partition_by)
+            df = ws.write(build(), name, partition_by)
             self.built.append(name)
         self._memo[name] = df
         return df
@@ -282,6 +293,21 @@ class ForecastRun(MonthlyRun):
     def forecast_archive(self) -> DataFrame:
         """Write this run's alerts to the archive partition of ``as_of``, replacing only it."""
         out = self.alerts().select(F.lit(self.as_of).alias("as_of"), "month", "key", "val", "level")
-        self.ws.write_partitions(out, "forecast_archive", ["as_of"])
-        return (self.ws.read("forecast_archive").where(F.col("as_of") == F.lit(self.as_of))
+        self.archive.write_partitions(out, "forecast_archive", ["as_of"])
+        return (self.archive.read("forecast_archive").where(F.col("as_of") == F.lit(self.as_of))
                 .select("as_of", "month", "key", "val", "level"))
+
+
+def backfill_forecast_archive(tables: InputTables, archive: Workspace, as_of_months,
+                              models: Workspace | None = None) -> DataFrame:
+    """Run the monthly forecast for each as-of month and archive one partition per month.
+
+    As-of-free stages (cube, APC effects) are built once in ``archive`` and
+    shared; every as-of month gets its own run folder for the rest. Months
+    run oldest first, each replacing only its own archive partition.
+    """
+    for as_of in sorted({as_month(m) for m in as_of_months}):
+        ws = Workspace(archive.spark, archive.path(f"runs/{as_of:%Y%m}"))
+        ForecastRun(tables, ws, as_of, models=models or archive, shared=archive,
+                    archive=archive).forecast_archive()
+    return archive.read("forecast_archive").select("as_of", "month", "key", "val", "level")
