@@ -28,23 +28,23 @@ def months_apart(start: date, end: date) -> int:
 
 
 def month_start(col: str | Column) -> Column:
-    """First day of the month of a date (F1)."""
+    """First day of the month of a date."""
     return F.trunc(F.col(col) if isinstance(col, str) else col, "MM")
 
 
 def month_from_key(col: str | Column) -> Column:
-    """First-of-month date from ``yyyymm`` text or integer (F2); bad keys give NULL."""
+    """First-of-month date from ``yyyymm`` text or integer; bad keys give NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return F.try_to_date(F.trim(c.cast("string")), "yyyyMM")
 
 
 def month_key(col: str | Column) -> Column:
-    """``yyyyMM`` text of a date (F1)."""
+    """``yyyyMM`` text of a date."""
     return F.date_format(F.col(col) if isinstance(col, str) else col, "yyyyMM")
 
 
 def whole_months(later: str | Column, earlier: str | Column) -> Column:
-    """Whole months between two first-of-month dates, as int (F3)."""
+    """Whole months between two first-of-month dates, as int."""
     a = F.col(later) if isinstance(later, str) else later
     b = F.col(earlier) if isinstance(earlier, str) else earlier
     return ((F.year(a) - F.year(b)) * 12 + F.month(a) - F.month(b)).cast("int")

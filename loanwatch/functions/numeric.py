@@ -15,12 +15,12 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def in_units(amount: Column) -> Column:
-    """Integer won to double units of 10^8 (F7); the cast comes before the division."""
+    """Integer won to double units of 10^8; the cast comes before the division."""
     return amount.cast("double") / F.lit(AMOUNT_UNIT)
 
 
 def parse_number(text: Column) -> Column:
-    """Decimal number from text with surrounding blanks; anything else is NULL (F5).
+    """Decimal number from text with surrounding blanks; anything else is NULL.
 
     Non-finite spellings such as ``NaN`` or ``Infinity`` are also NULL.
     """
@@ -29,5 +29,5 @@ def parse_number(text: Column) -> Column:
 
 
 def half_even(col: Column, scale: int) -> Column:
-    """Round half to even at ``scale`` decimals (F8)."""
+    """Round half to even at ``scale`` decimals."""
     return F.bround(col, scale)

@@ -1,4 +1,4 @@
-"""Row-frame window expressions over monthly series (W2-W7).
+"""Row-frame window expressions over monthly series.
 
 Every series is keyed by ``(*by, month)`` and ordered by month. The frames
 count rows, so callers first place the series on a gap-free month spine; a
@@ -21,19 +21,19 @@ def by_month(by: Sequence[str] = ()) -> WindowSpec:
 
 
 def moving_average(col: str | Column, k: int, by: Sequence[str] = ()) -> Column:
-    """Mean of the row and the ``k - 1`` rows before it, NULL unless all ``k`` exist (W4)."""
+    """Mean of the row and the ``k - 1`` rows before it, NULL unless all ``k`` exist."""
     c = F.col(col) if isinstance(col, str) else col
     frame = by_month(by).rowsBetween(1 - k, 0)
     return F.when(F.count(c).over(frame) == k, F.avg(c).over(frame))
 
 
 def trend_ratio(col: str | Column, short: int, long: int, by: Sequence[str] = ()) -> Column:
-    """``MA_short / MA_long`` (W5, W6); NULL when either is NULL or the divisor is 0."""
+    """``MA_short / MA_long``; NULL when either is NULL or the divisor is 0."""
     return ratio(moving_average(col, short, by), moving_average(col, long, by))
 
 
 def forward_fill(col: str, by: Sequence[str] = ()) -> Column:
-    """Latest earlier non-NULL value; leading gaps stay NULL (W3)."""
+    """Latest earlier non-NULL value; leading gaps stay NULL."""
     frame = by_month(by).rowsBetween(Window.unboundedPreceding, 0)
     return F.last(F.col(col), ignorenulls=True).over(frame)
 

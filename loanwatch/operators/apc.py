@@ -1,4 +1,4 @@
-"""Poisson age-period-cohort model of the vintage cube (W1, A8, P6, M1-M6, J4).
+"""Poisson age-period-cohort model of the vintage cube.
 
 The cube is reduced to cells (age ``A``, period ``P``, cohort ``C = P - A``,
 events ``D``, exposure ``Y``). For one portfolio the model is fitted by

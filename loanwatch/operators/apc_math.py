@@ -1,4 +1,4 @@
-"""Identification of the age-period-cohort effects from one full-rank fit (M2-M5).
+"""Identification of the age-period-cohort effects from one full-rank fit.
 
 The Poisson model ``log mu = log Y + a[A] + p[P] + c[C]`` with ``C = P - A``
 has three directions that change the parameters but not the fitted rates.

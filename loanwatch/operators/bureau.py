@@ -1,4 +1,4 @@
-"""Bureau state, loan enrichment, exposure by risk segment and risk shares (A4-A6, J1-J3, P4, P5).
+"""Bureau state, loan enrichment, exposure by risk segment and risk shares.
 
 The bureau table is reduced to one row per customer and month *before* it is
 joined to the loans, so the join sees one bureau row per key. Each attribute
@@ -47,7 +47,7 @@ def bureau_latest_state(bureau: DataFrame, as_of: date,
 
 
 def risk_flags() -> list:
-    """The three 0/1 risk flags; a NULL attribute gives 0 (P4)."""
+    """The three 0/1 risk flags; a NULL attribute gives 0."""
     return [
         F.when(F.col("open_loans") >= MULTI_DEBT_LOANS, 1).otherwise(0).alias("multi_debt"),
         F.when(F.col("days_past_due") >= LATENT_DEFAULT_DAYS, 1).otherwise(0).alias("latent_default"),
@@ -92,7 +92,7 @@ def hot_customers_of(snapshots: DataFrame, as_of: date, start: date = FIRST_BURE
 
 
 def risk_exposure(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Balance (10^8 won) and loan count per month, grade and flag combination (A5)."""
+    """Balance (10^8 won) and loan count per month, grade and flag combination."""
     return (enriched.groupBy(*by, "month", "grade", *FLAGS)
             .agg(in_units(F.sum("balance")).alias("balance"),
                  F.count(F.lit(1)).alias("loan_n")))
@@ -121,7 +121,7 @@ def _with_shares(amounts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def risk_shares(exposure: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Shares of balance by subprime grade and each flag; ungraded rows leave (A6)."""
+    """Shares of balance by subprime grade and each flag; ungraded rows leave."""
     graded = exposure.where(F.col("grade").isNotNull())
     return _with_shares(graded.groupBy(*by, "month").agg(*_share_amounts(F.col("balance"))), by)
 

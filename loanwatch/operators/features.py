@@ -1,4 +1,4 @@
-"""Forecast features of the period effect (J5, J6, W4-W9, P9-P13).
+"""Forecast features of the period effect.
 
 All inputs are monthly series: a few hundred rows per segment. They are
 aligned on one gap-free month spine that reaches six months past ``as_of``
@@ -59,7 +59,7 @@ def aligned_monthly_series(macro: DataFrame, housing: DataFrame, period: DataFra
 
 
 def smoothed_features(aligned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Moving averages and trend ratios of the aligned series (W4-W6)."""
+    """Moving averages and trend ratios of the aligned series."""
     first = aligned.select(
         *by, "month",
         moving_average("prr", 3, by).alias("prr3"),
@@ -79,7 +79,7 @@ def smoothed_features(aligned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def lag_matrix(smoothed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each lagged feature at 6 to 9 spine months earlier (W7): only values known six months before."""
+    """Each lagged feature at 6 to 9 spine months earlier: only values known six months before."""
     w = by_month(by)
     lags = [F.lag(f, k).over(w).alias(f"{f}_lag{k}") for f in LAGGED for k in LAGS]
     return smoothed.select(*by, "month", "prr3", *LAGGED, *lags)
@@ -87,7 +87,7 @@ def lag_matrix(smoothed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def trend_slopes(smoothed: DataFrame, by: Sequence[str] = (), t_value: float = T_90_4DF,
                  rows: int = TREND_ROWS) -> DataFrame:
-    """Rolling least-squares slope of ``prr3`` over its last six non-NULL rows, with a 90% interval (W8)."""
+    """Rolling least-squares slope of ``prr3`` over its last six non-NULL rows, with a 90% interval."""
     labelled = smoothed.where(F.col("prr3").isNotNull()).select(*by, "month", "prr3")
     x = F.row_number().over(by_month(by)).cast("double")
     ranked = labelled.withColumn("_x", x)
@@ -107,7 +107,7 @@ def trend_slopes(smoothed: DataFrame, by: Sequence[str] = (), t_value: float = T
 
 
 def trend_labels(slopes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Direction of each month's trend from its slope interval (W9, P13)."""
+    """Direction of each month's trend from its slope interval."""
     slope, prod = F.col("slope"), F.col("sup") * F.col("slw")
     deter = (F.when(slope.isNull(), F.lit(None))
              .when((prod >= 0) & (slope > 0), 1)
@@ -123,7 +123,7 @@ def trend_labels(slopes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def stale_features(lagged: DataFrame, as_of: date, horizon: int = HORIZON) -> DataFrame:
-    """Candidate features that are NULL in the last spine month, one row each (P11)."""
+    """Candidate features that are NULL in the last spine month, one row each."""
     last = lagged.where(F.col("month") == F.lit(add_months(as_of, horizon)))
     candidates = LAGGED + LAG_COLUMNS
     flags = last.select(*[F.col(c).isNull().alias(c) for c in candidates])
@@ -133,7 +133,7 @@ def stale_features(lagged: DataFrame, as_of: date, horizon: int = HORIZON) -> Da
 
 def model_frame(lagged: DataFrame, labels: DataFrame, stale: list[str], as_of: date,
                 start: date = MODEL_FROM, horizon: int = HORIZON) -> DataFrame:
-    """Months from ``start`` to the horizon with target and every non-stale predictor present (P9, P12)."""
+    """Months from ``start`` to the horizon with target and every non-stale predictor present."""
     predictors = [c for c in PREDICTORS if c not in set(stale)]
     rows = lagged.where(F.col("month").between(F.lit(start), F.lit(add_months(as_of, horizon))))
     framed = rows.join(labels.select("month", "target"), "month", "left")

@@ -1,4 +1,4 @@
-"""Period-effect forest: split, tuning, refit, scoring and alert levels (O2, O3, U3, M7-M10, A10).
+"""Period-effect forest: split, tuning, refit, scoring and alert levels.
 
 The model frame is small (one row per month and segment), but training
 still runs through MLlib so that the same code serves pooled many-segment
@@ -38,7 +38,7 @@ def predictors_of(frame: DataFrame) -> list[str]:
 
 def holdout_split(frame: DataFrame, n_holdout: int = HOLDOUT_MONTHS,
                   by: Sequence[str] = ()) -> DataFrame:
-    """Labelled months marked ``holdout`` (latest ``n_holdout``) or ``train`` (O2, U3)."""
+    """Labelled months marked ``holdout`` (latest ``n_holdout``) or ``train``."""
     labelled = frame.where(F.col(LABEL).isNotNull())
     recent = F.row_number().over((Window.partitionBy(*by) if by else Window.partitionBy())
                                  .orderBy(F.desc("month")))
@@ -93,14 +93,14 @@ def check_predictors(frame: DataFrame, model: PipelineModel) -> None:
 
 
 def score(frame: DataFrame, model: PipelineModel, by: Sequence[str] = ()) -> DataFrame:
-    """Actual ``prr3`` and the model's prediction for every frame month (M9)."""
+    """Actual ``prr3`` and the model's prediction for every frame month."""
     check_predictors(frame, model)
     return model.transform(frame).select(*by, "month", F.col(LABEL).alias("actual"),
                                          F.col("pred").cast("double").alias("pred"))
 
 
 def holdout_metrics(predicted: DataFrame, train: DataFrame) -> DataFrame:
-    """Holdout RMSE and MAE of the forest and of the training mean (M8).
+    """Holdout RMSE and MAE of the forest and of the training mean.
 
     The period effect is fitted on all months, holdout included, so these
     errors look better than a true out-of-time forecast would.
@@ -115,13 +115,13 @@ def holdout_metrics(predicted: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def forecast_long_form(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Actual and forecast as rows on the percent scale, rounded half to even (A10)."""
+    """Actual and forecast as rows on the percent scale, rounded half to even."""
     long = scored.unpivot([*by, "month"], ["actual", "pred"], "key", "value")
     return long.select(*by, "month", "key", F.bround(F.col("value") * 100, 1).alias("val"))
 
 
 def alert_level(val: F.Column, levels: Sequence[float] = ALERT_LEVELS) -> F.Column:
-    """Number of thresholds at or below ``val``; NULL for NULL (M10)."""
+    """Number of thresholds at or below ``val``; NULL for NULL."""
     total = sum((F.when(val >= F.lit(t), 1).otherwise(0) for t in levels), F.lit(0))
     return F.when(val.isNotNull(), total).cast("int")
 
@@ -136,7 +136,7 @@ def _at_latest(df: DataFrame) -> DataFrame:
 
 
 def latest_forecast(alerts: DataFrame) -> DataFrame:
-    """The forecast at the latest month and the latest actual value with a value (O3)."""
+    """The forecast at the latest month and the latest actual value with a value."""
     pred = alerts.where(F.col("key") == "pred")
     actual = alerts.where((F.col("key") == "actual") & F.col("val").isNotNull())
     return _at_latest(pred).unionByName(_at_latest(actual)).select("key", "month", "val", "level")

@@ -1,4 +1,4 @@
-"""Month-wise refresh of the stored exposure history (O4, U1, J7, U2).
+"""Month-wise refresh of the stored exposure history.
 
 A new batch replaces stored history only for the months it *takes*: its
 earliest month, plus every batch month history does not have. Any other
@@ -27,7 +27,7 @@ def new_batch_months(batch: DataFrame, history: DataFrame) -> DataFrame:
 
 def refresh_exposure_history(batch: DataFrame, history: DataFrame,
                              taken: DataFrame | None = None) -> DataFrame:
-    """Stored rows of months not taken plus the batch rows of taken months (U2)."""
+    """Stored rows of months not taken plus the batch rows of taken months."""
     taken = (taken if taken is not None else new_batch_months(batch, history)).select("month")
     kept = history.join(F.broadcast(taken), "month", "left_anti")
     added = batch.join(F.broadcast(taken), "month", "left_semi")

@@ -1,4 +1,4 @@
-"""Macro-indicator and housing-index series (S2, S3, P7, F4, F5, A9, W3).
+"""Macro-indicator and housing-index series.
 
 Both feeds are small and fixed in size. Values arrive as text: they are
 parsed *before* duplicates are resolved, so ``"10.2"`` beats ``"9.5"``, and a

@@ -1,4 +1,4 @@
-"""Delinquency buckets and roll rates of active unsecured loans (P3, A7, W2).
+"""Delinquency buckets and roll rates of active unsecured loans.
 
 Buckets are counts per month, so the roll-rate window runs over a few hundred
 monthly rows per segment. Months are first placed on a gap-free calendar per
@@ -26,7 +26,7 @@ ROLLS = ["roll1", "roll2", "roll3", "roll4"]
 
 
 def active_unsecured(clean: DataFrame, start: date, as_of: date, product: str = UNSECURED) -> DataFrame:
-    """Open unsecured loan-months from ``start`` to ``as_of`` (P3)."""
+    """Open unsecured loan-months from ``start`` to ``as_of``."""
     return clean.where((F.col("product") == product) & (F.col("balance") > 0)
                        & F.col("month").between(F.lit(start), F.lit(as_of)))
 
@@ -34,7 +34,7 @@ def active_unsecured(clean: DataFrame, start: date, as_of: date, product: str =
 def delinquency_buckets(clean: DataFrame, as_of: date, start: date = FIRST_BUCKET_MONTH,
                         first_cohort: date = FIRST_BUCKET_MONTH, product: str = UNSECURED,
                         by: Sequence[str] = ()) -> DataFrame:
-    """Loans per month by exact payment periods past due 0 to 4 (A7)."""
+    """Loans per month by exact payment periods past due 0 to 4."""
     loans = active_unsecured(clean, start, as_of, product).where(
         F.col("orig_date") >= F.lit(first_cohort))
     ppd = F.col("ppd")
@@ -50,7 +50,7 @@ def on_calendar(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def roll_rates(buckets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``roll_k = 100 * bucket_k / current`` of k calendar months earlier (W2).
+    """``roll_k = 100 * bucket_k / current`` of k calendar months earlier.
 
     A ratio of totals, not of loan-level transitions; NULL when the earlier
     month has no row or no current loans.

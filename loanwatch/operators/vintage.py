@@ -1,4 +1,4 @@
-"""Vintage cube and portfolio delinquency rates (P2, F1-F3, A1-A3).
+"""Vintage cube and portfolio delinquency rates.
 
 The cube has one row per closing month and origination month (cohort) with
 six counts and six balances; ``mob`` (months on books) follows from the two.
@@ -73,7 +73,7 @@ def vintage_cube(scoped: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def delinquency_rates(cube: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Share of active loans and balance two or more periods late, per month (A3)."""
+    """Share of active loans and balance two or more periods late, per month."""
     return (cube.groupBy(*by, "month")
             .agg(ratio(F.sum("dq2_n"), F.sum("active_n")).alias("dq_rate_n"),
                  ratio(F.sum("dq2_bal"), F.sum("active_bal")).alias("dq_rate_bal")))
