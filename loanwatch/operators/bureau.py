@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loanwatch.functions.dates import month_start
 from loanwatch.functions.numeric import in_units, ratio
 from loanwatch.operators.rollrates import UNSECURED, active_unsecured
-from loanwatch.operators.skew import hot_keys, split_left_join
+from loanwatch.operators.skew import hot_keys, salted_left_join
 from loanwatch.operators.snapshots import CLEAN_LOAN_SNAPSHOTS_SQL
 
 FIRST_BUREAU_MONTH = date(2017, 3, 1)
@@ -63,14 +63,14 @@ def loan_risk_enrichment(clean: DataFrame, bureau_state: DataFrame, applications
     All joins are left joins, so unmatched loans stay. Applications and
     credit records are not deduplicated: a receipt with two new-business
     applications repeats its loan rows, as in the source system. Customers in
-    ``hot_customers`` are joined to their bureau rows by broadcast.
+    ``hot_customers`` are spread over several join tasks by a salt.
     """
     loans = active_unsecured(clean, start, as_of, product).select(
         "loan_id", "month", "customer_id", "receipt_no", "area_code", "balance")
     state = bureau_state.select("customer_id", "month", F.col("grade").alias("bureau_grade"),
                                 "open_loans", "days_past_due", "low_credit_amount")
-    with_bureau = split_left_join(loans, state, ["customer_id", "month"], "customer_id",
-                                  hot_customers or [])
+    with_bureau = salted_left_join(loans, state, ["customer_id", "month"], "customer_id",
+                                   hot_customers or [], spread_col="loan_id")
     new_business = (applications.where(F.col("business_type") == NEW_BUSINESS)
                     .select("receipt_no", "application_id"))
     scores = credit_info.select("application_id", F.col("grade").alias("application_grade"))

@@ -2,10 +2,9 @@
 
 A catch-all customer can hold a third of all loan rows. In a plain shuffle
 join every row of that key lands in one task. ``hot_keys`` finds such keys
-with one partially-aggregated count, and ``split_left_join`` joins their rows
-against a broadcast of the matching right-side rows (whose size is checked),
-while all other keys take the ordinary shuffle join. The result equals the
-plain left join row for row.
+with one partially-aggregated count, and ``salted_left_join`` spreads their
+rows over several tasks by a salt, copying only the few matching right-side
+rows once per salt. The result equals the plain left join row for row.
 """
 
 from __future__ import annotations
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 # ... and at most this many hot keys are split off; the rest join as usual.
 MAX_HOT_KEYS = 64
-# Largest right-side slice that may be broadcast to the hot rows.
-MAX_BROADCAST_ROWS = 2_000_000
+# Number of tasks a hot key's rows are spread over.
+SALTS = 16
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
@@ -34,20 +33,22 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
     return [row[key] for row in top if row["_n"] >= share * total and row["_n"] > 1]
 
 
-def split_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot_col: str,
-                    hot_values: list, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``left.join(right, on, "left")`` with the rows of hot keys joined by broadcast.
+def salted_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot_col: str,
+                     hot_values: list, salts: int = SALTS, spread_col: str | None = None) -> DataFrame:
+    """``left.join(right, on, "left")`` with the rows of hot keys spread over ``salts`` tasks.
 
-    The right side must have at most one row per ``on`` key for the hot keys
-    to be cheap; its hot slice is counted and broadcast only when it has at
-    most ``max_broadcast_rows`` rows, else the plain join is used.
+    A hot key's left rows get a salt from a hash of ``spread_col`` (any
+    column that varies within the key); its right rows are copied once per
+    salt. Other keys keep salt 0 and are not copied, so the right side grows
+    by at most ``len(hot_values) * (salts - 1)`` rows per key value of the
+    remaining join columns. The left side is read once.
     """
     if not hot_values:
         return left.join(right, list(on), "left")
     is_hot = F.col(hot_col).isin(*hot_values)
-    right_hot = right.where(is_hot)
-    if right_hot.count() > max_broadcast_rows:
-        return left.join(right, list(on), "left")
-    hot = left.where(is_hot).join(F.broadcast(right_hot), list(on), "left")
-    cold = left.where(~is_hot | F.col(hot_col).isNull()).join(right.where(~is_hot), list(on), "left")
-    return cold.unionByName(hot)
+    spread = F.col(spread_col) if spread_col else F.monotonically_increasing_id()
+    salted_left = left.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(0).cast("int"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = right.withColumn("_salt", F.explode(copies))
+    return salted_left.join(salted_right, [*on, "_salt"], "left").drop("_salt")

@@ -46,14 +46,15 @@ def test_history_refresh_keeps_old_overlapping_months(spark):
     assert {r.month.month: r.balance for r in again.collect()} == got
 
 
-def test_split_join_equals_plain_join(spark):
+def test_salted_join_equals_plain_join(spark):
     left = spark.createDataFrame([(i, 1 if i % 3 else i, date(2019, 1 + i % 2, 1)) for i in range(60)],
                                  "loan_id long, customer_id long, month date")
     right = spark.createDataFrame([(1, date(2019, 1, 1), "x"), (1, date(2019, 2, 1), "y"),
                                    (3, date(2019, 2, 1), "z")], "customer_id long, month date, v string")
     hot = skew.hot_keys(left, "customer_id", share=0.2)
     assert hot == [1]
-    split = skew.split_left_join(left, right, ["customer_id", "month"], "customer_id", hot)
+    split = skew.salted_left_join(left, right, ["customer_id", "month"], "customer_id", hot,
+                                  salts=4, spread_col="loan_id")
     same_rows(split.collect(), left.join(right, ["customer_id", "month"], "left").collect())
 
 
