@@ -8,12 +8,10 @@ Parquet or JDBC scan through Catalyst's pushdown.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwatch.schemas import HOUSING, INDICATORS, INPUT_SCHEMAS
+from loanwatch.schemas import INDICATORS, INPUT_SCHEMAS
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,11 +79,3 @@ def read_series_text(spark: SparkSession, path: str) -> DataFrame:
     body = F.regexp_replace(F.regexp_replace("value", "\r", ""), "\n$", "")
     lines = text.select(F.posexplode(F.split(body, "\n")).alias("pos", "line"))
     return lines.select((F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
-def series_start(year: int = 1986, month: int = 1) -> date:
-    return date(year, month, 1)
-
-
-__all__ = ["HOUSING", "InputTables", "read_indicator_csv", "read_jdbc", "read_series_text",
-           "read_table", "series_start"]
