@@ -1,18 +1,18 @@
 """Poisson age-period-cohort model of the vintage cube.
 
 The cube is reduced to cells (age ``A``, period ``P``, cohort ``C = P - A``,
-events ``D``, exposure ``Y``). For one portfolio the model is fitted by
-MLlib's ``GeneralizedLinearRegression`` (Poisson, log link, offset ``log Y``)
-on a sparse one-hot coding that is full rank, so IRLS converges and every
-coefficient is identified. The information matrix ``X' diag(mu) X`` is built
-from Spark sums of the fitted means over levels and level pairs, and the
-identification of ``loanwatch.operators.apc_math`` turns coefficients and
-covariance into the three effect curves. The model has one parameter per
-calendar level, so everything after the cell aggregation is sized by the
-calendar (a few hundred levels), not by the loans.
-
-For many segments at once, ``apc_by_segment`` fits every segment's cells in
-its own task with ``applyInPandas`` and the same identification code.
+events ``D``, exposure ``Y``). The model has one parameter per calendar level,
+so after the cell aggregation (one partially-aggregated Spark job over the
+loans) everything is sized by the calendar: a few hundred levels and at most
+one cell per age and period. A full-rank coding (every age, every period but
+the first, every cohort but the first and last) is fitted by iteratively
+reweighted least squares with step halving, and the identification of
+``loanwatch.operators.apc_math`` turns coefficients and covariance into the
+three effect curves.
+
+For one portfolio the fit runs on the driver over the collected cells; for
+many segments ``apc_by_segment`` fits every segment's cells in its own task
+with ``applyInPandas`` and the same code, so segments never share parameters.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, StringType,
@@ -104,143 +102,66 @@ class Levels:
             d_by_cohort=np.array([self.totals["C"][c][0] for c in cohorts]))
 
 
-def _level_rows(cells: DataFrame):
-    long = (cells.select(F.lit("A").alias("kind"), F.col("A").alias("level"), "D")
-            .unionByName(cells.select(F.lit("P").alias("kind"), F.col("P").alias("level"), "D"))
-            .unionByName(cells.select(F.lit("C").alias("kind"), F.col("C").alias("level"), "D")))
-    return long.groupBy("kind", "level").agg(F.sum("D"), F.count(F.lit(1))).collect()
+# -- single-portfolio fit ------------------------------------------------------------
 
+class ApcFit:
+    """Fitted APC model of one portfolio's cells, with its effect tables.
 
-def without_empty_levels(cells: DataFrame, levels: Levels) -> DataFrame:
-    """Drop the cells of levels with no events; their effects are reported as NULL.
-
-    Such cells hold no events, so removing them leaves every other level's
-    event total unchanged and one pass suffices.
+    The cells are the aggregated cube: at most one row per age and period
+    (a few tens of thousands at any data volume), so they are brought to the
+    driver once and fitted there by IRLS with step halving, which also copes
+    with sparse tables whose maximum is not finite in some direction.
     """
-    cond = F.lit(True)
-    for kind in ("A", "P", "C"):
-        gone = levels.removed(kind)
-        if gone:
-            cond = cond & ~F.col(kind).isin(*gone)
-    return cells.where(cond)
-
-
-# -- single-portfolio fit with MLlib -------------------------------------------------
-
-def _positions(design: am.Design) -> list:
-    return [
-        (F.array_position(F.array(*[F.lit(int(v)) for v in values]), F.col(kind)) - 1)
-        .cast("int").alias(f"{kind}_pos")
-        for kind, values in (("A", design.ages), ("P", design.periods), ("C", design.cohorts))]
-
-
-def _one_hot(df: DataFrame) -> DataFrame:
-    enc = OneHotEncoder(inputCols=["A_pos", "P_pos", "C_pos"], outputCols=["a_vec", "p_vec", "c_vec"],
-                        dropLast=False)
-    return enc.fit(df).transform(df)
-
-
-def _glm(features: str, max_iter: int = 100, tol: float = 1e-10) -> GeneralizedLinearRegression:
-    return GeneralizedLinearRegression(
-        family="poisson", link="log", fitIntercept=False, offsetCol="log_y", labelCol="D_d",
-        featuresCol=features, predictionCol="mu", maxIter=max_iter, tol=tol, regParam=0.0,
-        solver="irls")
-
-
-def _design_frame(kept: DataFrame, design: am.Design) -> DataFrame:
-    na, npr, nc = len(design.ages), len(design.periods), len(design.cohorts)
-    df = kept.select("*", *_positions(design), F.log(F.col("Y").cast("double")).alias("log_y"),
-                     F.col("D").cast("double").alias("D_d"))
-    df = _one_hot(df)
-    df = VectorAssembler(inputCols=["a_vec", "p_vec", "c_vec"], outputCol="all_vec").transform(df)
-    drop = {na, na + npr, na + npr + nc - 1}
-    keep = [i for i in range(na + npr + nc) if i not in drop]
-    df = VectorSlicer(inputCol="all_vec", outputCol="x_apc", indices=keep).transform(df)
-    df = VectorSlicer(inputCol="p_vec", outputCol="p_rest", indices=list(range(1, npr))).transform(df)
-    df = VectorSlicer(inputCol="c_vec", outputCol="c_rest", indices=list(range(1, nc))).transform(df)
-    df = df.withColumn("P_d", F.col("P").cast("double"))
-    for name, cols in (("x_age", ["a_vec"]), ("x_drift", ["a_vec", "P_d"]),
-                       ("x_cohort", ["a_vec", "c_rest"]), ("x_period", ["a_vec", "p_rest"])):
-        df = VectorAssembler(inputCols=cols, outputCol=name).transform(df)
-    return df
-
-
-def _information(fitted: DataFrame, design: am.Design) -> np.ndarray:
-    """``X' diag(mu) X`` of the full coding, from Spark sums over levels and level pairs."""
-    na, npr, nc = len(design.ages), len(design.periods), len(design.cohorts)
-    a_col = F.col("A_pos")
-    p_col = F.when(F.col("P_pos") > 0, F.col("P_pos") + (na - 1))
-    c_col = F.when((F.col("C_pos") > 0) & (F.col("C_pos") < nc - 1), F.col("C_pos") + (na + npr - 2))
-    cols = [a_col, p_col, c_col]
-    pairs = F.array(*[F.struct(ci.alias("i"), cj.alias("j")) for ci in cols for cj in cols])
-    sums = (fitted.select(F.explode(pairs).alias("ij"), "mu")
-            .where(F.col("ij.i").isNotNull() & F.col("ij.j").isNotNull())
-            .groupBy("ij.i", "ij.j").agg(F.sum("mu").alias("w")).collect())
-    info = np.zeros((design.n_cols, design.n_cols))
-    for i, j, w in sums:
-        info[i, j] = w
-    return info
-
-
-def _deviance(fitted: DataFrame) -> float:
-    d, mu = F.col("D_d"), F.col("mu")
-    term = F.when(d > 0, d * F.log(d / mu)).otherwise(0.0) - (d - mu)
-    return float(fitted.agg((2 * F.sum(term)).alias("dev")).first()["dev"])
-
-
-class ApcFit:
-    """Fitted APC model of one portfolio's cells, with its effect tables."""
 
     def __init__(self, cells: DataFrame, reference_period: date = REFERENCE_PERIOD,
                  first_period: date = FIRST_PERIOD, scale: float = SCALE):
         self.spark = cells.sparkSession
-        self.cells = cells
         self.p0 = reference_index(reference_period, first_period)
         self.scale = scale
-        self.levels = Levels.from_rows(_level_rows(cells))
+        pdf = cells.select("month", "cohort", "A", "P", "C", "D", "Y").toPandas()
+        self.levels = _pandas_levels(pdf)
         if self.p0 not in set(self.levels.kept("P").tolist()):
             raise ValueError(f"reference period {reference_period} has no events or no cells")
-        kept = without_empty_levels(cells, self.levels)
-        self.design = Levels.from_rows(_level_rows(kept)).design()
-        self.frame = _design_frame(kept, self.design).persist()
-        self.model = _glm("x_apc").fit(self.frame)
-        self.b = self.model.coefficients.toArray()
-        self.fitted = self.model.transform(self.frame).persist()
-        self.cov = np.linalg.inv(_information(self.fitted, self.design))
-        self._dates = {kind: dict(self.cells.select(kind, col).distinct().collect())
-                       for kind, col in (("P", "month"), ("C", "cohort"))}
+        kept = pdf[pdf["A"].isin(self.levels.kept("A")) & pdf["P"].isin(self.levels.kept("P"))
+                   & pdf["C"].isin(self.levels.kept("C"))].reset_index(drop=True)
+        self.design = _pandas_levels(kept).design()
+        self.pos = [np.searchsorted(arr, kept[k].to_numpy()) for k, arr in
+                    (("A", self.design.ages), ("P", self.design.periods), ("C", self.design.cohorts))]
+        cols = self.design.columns(*self.pos)
+        self.d = kept["D"].to_numpy(float)
+        self.y = kept["Y"].to_numpy(float)
+        with am.single_blas_thread():
+            self.b, self.cov, mu = am.poisson_fit(cols, self.d, self.y, self.design.n_cols)
+        self.kept = kept.assign(mu=mu)
+        self.fitted = self.spark.createDataFrame(
+            [(r.month, r.cohort, int(r.A), int(r.P), int(r.C), int(r.D), int(r.Y), float(r.mu))
+             for r in self.kept.itertuples()],
+            "month date, cohort date, A int, P int, C int, D bigint, Y bigint, mu double")
+        self._dates = {"P": dict(zip(pdf["P"], pdf["month"])), "C": dict(zip(pdf["C"], pdf["cohort"]))}
 
     def _table(self, parm: str) -> dict:
-        return am.effects(self.design, self.b, self.cov, self.p0, parm, self.scale)
+        with am.single_blas_thread():
+            return am.effects(self.design, self.b, self.cov, self.p0, parm, self.scale)
 
-    def _frame(self, kind: str, level_col: str, all_levels, est) -> pd.DataFrame:
+    def _rows(self, kind: str, est) -> list:
         levels, value, lo, up = est
-        by_level = {int(k): (v, l, u) for k, v, l, u in zip(levels, value, lo, up)}
-        rows = [(int(k), *by_level.get(int(k), (None, None, None))) for k in sorted(all_levels)]
-        return pd.DataFrame(rows, columns=[level_col, "estimate", "lo", "up"])
-
-    def _all(self, kind: str):
-        return list(self.levels.totals[kind])
+        by_level = {int(k): (v, lw, u) for k, v, lw, u in zip(levels, value, lo, up)}
+        return [(int(k), *[_f(x) for x in by_level.get(int(k), (None, None, None))])
+                for k in sorted(self.levels.totals[kind])]
 
     def age_effects(self, parm: str = "ACP") -> DataFrame:
-        t = self._frame("A", "mob", self._all("A"), self._table(parm)["age"])
-        return self.spark.createDataFrame(
-            [(int(r.mob), _f(r.estimate), _f(r.lo), _f(r.up)) for r in t.itertuples()],
-            "mob int, rate double, lo double, up double")
+        return self.spark.createDataFrame(self._rows("A", self._table(parm)["age"]),
+                                          "mob int, rate double, lo double, up double")
 
     def period_effects(self, parm: str = "ACP") -> DataFrame:
-        t = self._frame("P", "P", self._all("P"), self._table(parm)["period"])
-        dates = self._dates["P"]
-        return self.spark.createDataFrame(
-            [(dates[int(r.P)], int(r.P), _f(r.estimate), _f(r.lo), _f(r.up)) for r in t.itertuples()],
-            "month date, P int, prr double, lo double, up double")
+        rows = [(self._dates["P"][k], k, e, lw, u) for k, e, lw, u in
+                self._rows("P", self._table(parm)["period"])]
+        return self.spark.createDataFrame(rows, "month date, P int, prr double, lo double, up double")
 
     def cohort_effects(self, parm: str = "ACP") -> DataFrame:
-        t = self._frame("C", "C", self._all("C"), self._table(parm)["cohort"])
-        dates = self._dates["C"]
-        return self.spark.createDataFrame(
-            [(dates[int(r.C)], int(r.C), _f(r.estimate), _f(r.lo), _f(r.up)) for r in t.itertuples()],
-            "cohort date, C int, crr double, lo double, up double")
+        rows = [(self._dates["C"][k], k, e, lw, u) for k, e, lw, u in
+                self._rows("C", self._table(parm)["cohort"])]
+        return self.spark.createDataFrame(rows, "cohort date, C int, crr double, lo double, up double")
 
     def effects(self, parm: str = "ACP") -> DataFrame:
         """Age, period and cohort rows in one table (``effect, idx, month, estimate, lo, up``)."""
@@ -256,24 +177,30 @@ class ApcFit:
 
     def summary(self) -> DataFrame:
         """Deviance table of the nested models, each fitted by maximum likelihood."""
-        n = self.frame.count()
+        n = len(self.d)
         na, npr, nc = len(self.design.ages), len(self.design.periods), len(self.design.cohorts)
+        a_pos, p_pos, c_pos = self.pos
+        eye = np.eye
+        x_age = eye(na)[a_pos]
+        designs = {
+            "age": x_age,
+            "age_drift": np.hstack([x_age, self.kept["P"].to_numpy(float)[:, None]]),
+            "age_cohort": np.hstack([x_age, eye(nc)[c_pos][:, 1:]]),
+            "age_period": np.hstack([x_age, eye(npr)[p_pos][:, 1:]]),
+        }
         rows = []
-        for name, col, k in (("age", "x_age", na), ("age_drift", "x_drift", na + 1),
-                             ("age_cohort", "x_cohort", na + nc - 1),
-                             ("age_period", "x_period", na + npr - 1)):
-            model = _glm(col).fit(self.frame)
-            dev = _deviance(model.transform(self.frame))
-            ratio = float(np.exp(model.coefficients[na])) if name == "age_drift" else None
-            rows.append((name, n, n - k, dev, ratio))
-        rows.append(("age_period_cohort", n, n - self.design.n_cols, _deviance(self.fitted),
-                     float(np.exp(self.drift()))))
+        for name, x in designs.items():
+            with am.single_blas_thread():
+                b, mu, rank = am.poisson_fit_dense(x, self.d, self.y)
+            ratio = float(np.exp(b[na])) if name == "age_drift" else None
+            rows.append((name, n, int(n - rank), am.poisson_deviance(self.d, mu), ratio))
+        rows.append(("age_period_cohort", n, n - self.design.n_cols,
+                     am.poisson_deviance(self.d, self.kept["mu"].to_numpy()), float(np.exp(self.drift()))))
         return self.spark.createDataFrame(
             rows, "model string, n_cells bigint, df int, deviance double, drift_ratio double")
 
     def release(self) -> None:
-        self.fitted.unpersist()
-        self.frame.unpersist()
+        return None
 
 
 def _f(v):

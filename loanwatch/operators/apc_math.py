@@ -21,6 +21,10 @@ levels (a few hundred), never by the number of loans.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
+import glob
+import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +32,43 @@ import numpy as np
 Z95 = 1.959964
 
 
+def _openblas():
+    pattern = os.path.join(os.path.dirname(np.__file__), "..", "numpy.libs", "*openblas*")
+    for path in glob.glob(pattern):
+        try:
+            lib = ctypes.CDLL(path)
+        except OSError:
+            continue
+        for prefix in ("scipy_openblas", "openblas"):
+            for suffix in ("64_", ""):
+                setter = getattr(lib, f"{prefix}_set_num_threads{suffix}", None)
+                getter = getattr(lib, f"{prefix}_get_num_threads{suffix}", None)
+                if setter is not None and getter is not None:
+                    return setter, getter
+    return None
+
+
+@contextlib.contextmanager
+def single_blas_thread():
+    """Run NumPy linear algebra on one BLAS thread.
+
+    In the Spark driver, next to the JVM gateway's threads, multi-threaded
+    OpenBLAS can deadlock in matrix inversion; the matrices here are a few
+    hundred wide, so one thread costs nothing.
+    """
+    found = _openblas()
+    if found is None:
+        yield
+        return
+    setter, getter = found
+    before = getter()
+    setter(1)
+    try:
+        yield
+    finally:
+        setter(before)
+
+
 @dataclass
 class Design:
     """Levels kept for the fit and the column of each level in the coding."""
@@ -154,6 +195,8 @@ def poisson_deviance(d: np.ndarray, mu: np.ndarray) -> float:
 
 
 def _solve(a: np.ndarray, rhs: np.ndarray) -> np.ndarray:
+    if not (np.all(np.isfinite(a)) and np.all(np.isfinite(rhs))):
+        return np.full_like(rhs, np.nan)
     try:
         return np.linalg.solve(a, rhs)
     except np.linalg.LinAlgError:
@@ -183,22 +226,64 @@ def poisson_fit(cols: np.ndarray, d: np.ndarray, y: np.ndarray, k: int,
         z = eta - offset + (d - mu) / mu
         xtwx, xtwz = normal_equations(cols, mu, z, k)
         step = _solve(xtwx, xtwz) - b
+        if not np.all(np.isfinite(step)):
+            break
         for _half in range(60):
             b_try = b + step
-            with np.errstate(over="ignore"):
+            with np.errstate(over="ignore", invalid="ignore"):
                 mu_try = np.exp(linear(b_try))
             dev_try = poisson_deviance(d, mu_try) if np.all(np.isfinite(mu_try)) else np.inf
             if np.isfinite(dev_try) and dev_try <= dev + 1e-12 * (abs(dev) + 1.0):
                 break
             step = step / 2.0
+        else:
+            break
         converged = abs(dev - dev_try) <= tol * (abs(dev_try) + 0.1)
         b, mu, dev = b_try, mu_try, dev_try
         eta = linear(b)
         if converged:
             break
     xtwx, _ = normal_equations(cols, mu, np.zeros_like(mu), k)
+    return b, _inverse(xtwx), mu
+
+
+def _inverse(m: np.ndarray) -> np.ndarray:
+    """Inverse, or pseudo-inverse when singular; NaN where the matrix is not finite."""
+    if not np.all(np.isfinite(m)):
+        return np.full_like(m, np.nan)
     try:
-        cov = np.linalg.inv(xtwx)
+        return np.linalg.inv(m)
     except np.linalg.LinAlgError:
-        cov = np.linalg.pinv(xtwx)
-    return b, cov, mu
+        return np.linalg.pinv(m)
+
+
+def poisson_fit_dense(x: np.ndarray, d: np.ndarray, y: np.ndarray, tol: float = 1e-13,
+                      max_iter: int = 200):
+    """Poisson fit with offset ``log y`` for a dense design ``x``; returns coefficients and means."""
+    offset = np.log(y)
+    k = x.shape[1]
+    b = np.linalg.lstsq(x, np.full(len(d), np.log(d.sum() / y.sum())), rcond=None)[0]
+    mu = np.exp(offset + x @ b)
+    dev = poisson_deviance(d, mu)
+    for _ in range(max_iter):
+        eta = offset + x @ b
+        z = eta - offset + (d - mu) / mu
+        xw = x * mu[:, None]
+        step = _solve(x.T @ xw, xw.T @ z) - b
+        if not np.all(np.isfinite(step)):
+            break
+        for _half in range(60):
+            b_try = b + step
+            with np.errstate(over="ignore", invalid="ignore"):
+                mu_try = np.exp(offset + x @ b_try)
+            dev_try = poisson_deviance(d, mu_try) if np.all(np.isfinite(mu_try)) else np.inf
+            if np.isfinite(dev_try) and dev_try <= dev + 1e-12 * (abs(dev) + 1.0):
+                break
+            step = step / 2.0
+        else:
+            break
+        converged = abs(dev - dev_try) <= tol * (abs(dev_try) + 0.1)
+        b, mu, dev = b_try, mu_try, dev_try
+        if converged:
+            break
+    return b, mu, np.linalg.matrix_rank(x) if k else 0
