@@ -52,11 +52,12 @@ def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFra
     return rows.withColumn("fold", ((F.row_number().over(order) - 1) % folds).cast("int"))
 
 
-def forest(predictors: list[str], num_trees: int = NUM_TREES, seed: int = SEED) -> Pipeline:
+def forest(predictors: list[str], num_trees: int = NUM_TREES, seed: int = SEED,
+           mtry: int | None = None) -> Pipeline:
     assembler = VectorAssembler(inputCols=predictors, outputCol="features")
     rf = RandomForestRegressor(labelCol=LABEL, featuresCol="features", predictionCol="pred",
                                numTrees=num_trees, maxDepth=MAX_DEPTH, minInstancesPerNode=MIN_LEAF,
-                               seed=seed)
+                               seed=seed, featureSubsetStrategy=str(mtry or MTRY_CANDIDATES[0]))
     return Pipeline(stages=[assembler, rf])
 
 

@@ -243,6 +243,7 @@ class ForecastRun(MonthlyRun):
         train = self.training_rows()
         if train.count() >= fc.FOLDS:
             return train
+        # Fewer training months than folds: use every labelled month.
         return self.model_frame().where(F.col(fc.LABEL).isNotNull())
 
     def refit(self) -> DataFrame:
@@ -256,11 +257,25 @@ class ForecastRun(MonthlyRun):
             return self.stage("holdout_predictions", None)
         frame = self.model_frame()
         predictors = fc.predictors_of(frame)
-        cv, grid = fc.forest_cv(self.tuning_rows(), predictors)
-        best = cv.bestModel
+        tuning = self.tuning_rows().cache()
+        labelled = tuning.count()
+        if labelled == 0:
+            raise ValueError("the model frame has no month with both a smoothed period effect and "
+                             "every predictor; the forest cannot be trained")
+        folds = min(fc.FOLDS, labelled)
+        if folds >= 2:
+            cv, grid = fc.forest_cv(tuning, predictors, folds=folds)
+            best = cv.bestModel
+            table = fc.cv_table(self.spark, grid, list(cv.avgMetrics))
+        else:
+            # Too few labelled months to cross-validate: fit the smallest candidate as is.
+            grid = fc.mtry_grid(len(predictors))
+            best = fc.forest(predictors).fit(tuning)
+            table = self.spark.createDataFrame([(m, None, i == 0) for i, m in enumerate(grid)],
+                                               "mtry int, cv_rmse double, chosen boolean")
         best.write().overwrite().save(self.models.model_path(MODEL_NAME))
         self._fits["model"] = best
-        self.ws.write(fc.cv_table(self.spark, grid, list(cv.avgMetrics)), "forest_cv")
+        self.ws.write(table, "forest_cv")
         pred = self.ws.write(fc.score(self.holdout_rows(), best), "holdout_predictions")
         self.ws.write(fc.holdout_metrics(pred, self.training_rows()), "holdout_metrics")
         for name in ("forest_cv", "holdout_predictions", "holdout_metrics"):
