@@ -21,6 +21,23 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+               min_partitions: int = 8) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of snapshot data.
+
+    Shuffle partitions are sized so that each holds about ``partition_bytes``
+    before adaptive execution coalesces the small ones; scans split files at
+    the same size, so one task's input and one shuffle partition fit in an
+    executor's memory at any scale.
+    """
+    parts = max(min_partitions, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "loanwatch",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with the package defaults plus ``conf``."""

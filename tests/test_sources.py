@@ -42,3 +42,10 @@ def test_resumed_run_reuses_finished_stages(spark, warehouse):
     assert sorted(map(tuple, rates)) == sorted(map(tuple, again))
     assert "vintage_cube" not in resumed.built and "delinquency_rates" not in resumed.built
     assert "roll_rates" in resumed.built
+
+
+def test_scale_conf_sizes_partitions():
+    from loanwatch.session import scale_conf
+    conf = scale_conf(100 * 1024 ** 4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert scale_conf(10)["spark.sql.shuffle.partitions"] == "8"
