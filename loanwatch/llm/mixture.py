@@ -16,6 +16,8 @@ from loanwatch.llm.common import WORDS, saved, table
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_COPIES = 2.0
+#: Random offsets drawn for a source; the one that brings its words closest to the target is used.
+_OFFSETS = 16
 _SPREAD = 64  # pieces that the documents of one size class are dealt into
 
 
@@ -58,11 +60,16 @@ def copies(docs: DataFrame, seed: int = 0, weights=WEIGHTS, share: float = SHARE
     placed = rows.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("class") == F.col("_class"))
                        & (F.col("piece") == F.col("_piece")))
     here = Window.partitionBy("source", "class", "piece").orderBy("size", "doc_id")
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    at = F.col("start") + F.row_number().over(here)
-    return (placed.withColumn("at", at).withColumn("copies", (F.floor(F.col("at") * rate + offset)
-                                                              - F.floor((F.col("at") - 1) * rate + offset)).cast("int"))
+    placed = placed.withColumn("at", F.col("start") + F.row_number().over(here)).withColumn("rate", rate)
+    drawn = [F.pmod(F.xxhash64("source", F.lit(seed), F.lit(k)), F.lit(1 << 30)) / float(1 << 30) for k in range(_OFFSETS)]
+    crossed = lambda offset: (F.floor(F.col("at") * F.col("rate") + offset)
+                              - F.floor((F.col("at") - 1) * F.col("rate") + offset)).cast("int")
+    totals = placed.groupBy("source").agg(F.first("target").alias("goal"), *[F.sum(F.col("size") * crossed(x)).alias(f"t{k}") for k, x in enumerate(drawn)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"t{k}") - F.col("goal")).alias("off"), x.alias("offset"))
+                                    for k, x in enumerate(drawn)])).offset
+    chosen = totals.select(F.col("source").alias("s"), nearest.alias("offset"))
+    return (placed.join(chosen, F.col("source").eqNullSafe(F.col("s"))).withColumn("copies", crossed(F.col("offset")))
             .select("doc_id", "source", "size", "source_size", "target", "copies"))
 
 
