@@ -22,12 +22,10 @@ def in_units(amount: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """Decimal number from text with surrounding blanks; anything else is NULL.
 
-    Non-finite spellings such as ``NaN`` or ``Infinity`` are also NULL.
+    Spellings that only programs use, such as ``NaN``, ``12d`` or ``0x1p3``, are also NULL.
     """
-    value = F.trim(text).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    number = F.trim(text)
+    value = number.try_cast("double")
+    return F.when(number.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+                  & (F.abs(value) < F.lit(float("inf"))), value)
 
-
-def half_even(col: Column, scale: int) -> Column:
-    """Round half to even at ``scale`` decimals."""
-    return F.bround(col, scale)

@@ -46,6 +46,13 @@ def holdout_split(frame: DataFrame, n_holdout: int = HOLDOUT_MONTHS,
                            .alias("split"))
 
 
+def check_months(training: int, holdout: int, folds: int = FOLDS) -> None:
+    """Fail when the training months are too few to tune on; the holdout never stands in for them."""
+    if training < folds:
+        raise ValueError(f"the forest needs at least {folds} training months; the frame has {training} "
+                         f"besides {holdout} holdout months")
+
+
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Deterministic, balanced folds: months ordered by a seeded hash, dealt round-robin."""
     order = Window.partitionBy().orderBy(F.xxhash64(F.col("month"), F.lit(seed)), "month")

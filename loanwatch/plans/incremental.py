@@ -3,8 +3,8 @@
 ``merge_new_rows`` applies a set of newly loaded snapshot rows to a workspace
 holding ``current_snapshots`` and ``stream_cube`` (the same tables the
 streaming job keeps): only the months the rows touch are recomputed, a cell
-that loses all its rows disappears, and a merge log records the latest
-``loaded_at`` merged, so rerunning with the same rows changes nothing.
+that loses all its rows disappears, and rerunning with the same rows changes
+nothing. A merge log records the latest ``loaded_at`` merged.
 """
 
 from __future__ import annotations
@@ -27,9 +27,6 @@ def merged_through(ws: Workspace):
 
 def merge_new_rows(ws: Workspace, rows: DataFrame) -> DataFrame:
     """Upsert the cells touched by ``rows`` into the stored cube and return the cube."""
-    mark = merged_through(ws)
-    if mark is not None:
-        rows = rows.where(F.col("loaded_at") > F.lit(mark))
     rows = rows.checkpoint()
     top = rows.agg(F.max("loaded_at").alias("merged_through")).first()[0]
     merger = SnapshotMerger(ws)

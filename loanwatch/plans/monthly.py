@@ -224,60 +224,48 @@ class ForecastRun(MonthlyRun):
     def split(self) -> DataFrame:
         return fc.holdout_split(self.model_frame())
 
-    def training_rows(self) -> DataFrame:
-        return self.model_frame().join(self.split().where(F.col("split") == "train").select("month"),
-                                       "month", "left_semi")
+    def training_frame(self) -> DataFrame:
+        """The model frame over a longer past, which the forest is trained on.
 
-    def holdout_rows(self) -> DataFrame:
-        return self.model_frame().join(self.split().where(F.col("split") == "holdout").select("month"),
-                                       "month", "left_semi")
-
-    def tuning_rows(self) -> DataFrame:
-        """Rows the forest is tuned and trained on: the training months.
-
-        When fewer training months than folds remain (a short labelled
-        history with a 12-month holdout), every labelled month is used
-        instead, so a model still exists; its holdout errors are then
-        in-sample and only show that the pipeline runs.
+        Archived exposure of earlier years, summed over the sales areas, precedes the
+        exposure history, and revised housing values replace those first published.
         """
-        train = self.training_rows()
-        if train.count() >= fc.FOLDS:
-            return train
-        # Fewer training months than folds: use every labelled month.
-        return self.model_frame().where(F.col(fc.LABEL).isNotNull())
+        def build():
+            archive = self.tables.exposure_archive.select(*EXPOSURE_COLUMNS)
+            shares = bu.risk_shares(self.refreshed_history().unionByName(archive))
+            revised = self.tables.housing_revisions.select("month", F.col("housing_index").alias("revised"))
+            housing = self.housing_series().join(F.broadcast(revised), "month", "left").select(
+                "month", F.coalesce("revised", "housing_index").alias("housing_index"))
+            smoothed = fe.smoothed_features(fe.aligned_monthly_series(
+                self.macro_series(), housing, self.apc_period(), shares, self.roll_rates(),
+                self.delinquency_rates(), self.as_of))
+            lagged = fe.lag_matrix(smoothed)
+            stale = [r.feature for r in fe.stale_features(lagged, self.as_of).collect()]
+            return fe.model_frame(lagged, fe.trend_labels(fe.trend_slopes(smoothed)), stale, self.as_of)
+        return self.stage("training_frame", build)
 
     def refit(self) -> DataFrame:
         """Tune by cross-validation on training months, save the best forest, predict the holdout.
 
         Stores the tuning table, the holdout predictions and their metrics; a
-        resumed run with all three and the model stored reuses them.
+        resumed run with all three and the model stored reuses them. Fails when
+        fewer training months than folds remain beside the holdout.
         """
         done = all(self.ws.exists(n) for n in ("forest_cv", "holdout_predictions", "holdout_metrics"))
         if self.reuse and done and self.models.model_exists(MODEL_NAME):
             return self.stage("holdout_predictions", None)
-        frame = self.model_frame()
-        predictors = fc.predictors_of(frame)
-        tuning = self.tuning_rows().cache()
-        labelled = tuning.count()
-        if labelled == 0:
-            raise ValueError("the model frame has no month with both a smoothed period effect and "
-                             "every predictor; the forest cannot be trained")
-        folds = min(fc.FOLDS, labelled)
-        if folds >= 2:
-            cv, grid = fc.forest_cv(tuning, predictors, folds=folds)
-            best = cv.bestModel
-            table = fc.cv_table(self.spark, grid, list(cv.avgMetrics))
-        else:
-            # Too few labelled months to cross-validate: fit the smallest candidate as is.
-            grid = fc.mtry_grid(len(predictors))
-            best = fc.forest(predictors).fit(tuning)
-            table = self.spark.createDataFrame([(m, None, i == 0) for i, m in enumerate(grid)],
-                                               "mtry int, cv_rmse double, chosen boolean")
+        frame = self.training_frame()
+        split = fc.holdout_split(frame)
+        train, held = (frame.join(split.where(F.col("split") == part), "month", "left_semi").cache()
+                       for part in ("train", "holdout"))
+        fc.check_months(train.count(), held.count())
+        cv, grid = fc.forest_cv(train, fc.predictors_of(frame))
+        best = cv.bestModel
         best.write().overwrite().save(self.models.model_path(MODEL_NAME))
         self._fits["model"] = best
-        self.ws.write(table, "forest_cv")
-        pred = self.ws.write(fc.score(self.holdout_rows(), best), "holdout_predictions")
-        self.ws.write(fc.holdout_metrics(pred, self.training_rows()), "holdout_metrics")
+        self.ws.write(fc.cv_table(self.spark, grid, list(cv.avgMetrics)), "forest_cv")
+        pred = self.ws.write(fc.score(held, best), "holdout_predictions")
+        self.ws.write(fc.holdout_metrics(pred, train), "holdout_metrics")
         for name in ("forest_cv", "holdout_predictions", "holdout_metrics"):
             self._memo.pop(name, None)
         return pred

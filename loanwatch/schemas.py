@@ -5,7 +5,7 @@ changed feed fails loudly instead of silently changing types.
 """
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
+    DateType, DoubleType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampNTZType,
 )
 
@@ -50,6 +50,11 @@ EXPOSURE_HISTORY = _schema(
     ("balance", DoubleType()), ("loan_n", LongType()),
 )
 
+#: Exposure of earlier years, by sales area.
+EXPOSURE_ARCHIVE = StructType([EXPOSURE_HISTORY.fields[0], StructField("area_code", StringType(), True), *EXPOSURE_HISTORY.fields[1:]])
+
+HOUSING_REVISIONS = _schema(("month", DateType()), ("housing_index", DoubleType()))
+
 INPUT_SCHEMAS = {
     "loan_snapshots": LOAN_SNAPSHOTS,
     "bureau": BUREAU,
@@ -58,6 +63,8 @@ INPUT_SCHEMAS = {
     "indicators": INDICATORS,
     "housing": HOUSING,
     "exposure_history": EXPOSURE_HISTORY,
+    "exposure_archive": EXPOSURE_ARCHIVE,
+    "housing_revisions": HOUSING_REVISIONS,
 }
 
 SNAPSHOT_COLUMNS = [f.name for f in LOAN_SNAPSHOTS.fields]
@@ -65,4 +72,3 @@ EXPOSURE_COLUMNS = [f.name for f in EXPOSURE_HISTORY.fields]
 EXPOSURE_KEYS = ["month", "grade", "multi_debt", "latent_default", "low_credit"]
 
 QUARANTINE = StructType(LOAN_SNAPSHOTS.fields + [StructField("reason", StringType(), True)])
-BOOLEAN = BooleanType()

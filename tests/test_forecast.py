@@ -3,6 +3,7 @@ import tempfile
 from datetime import date
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -55,3 +56,9 @@ def test_scoring_names_missing_predictors(spark):
         assert "x3_lag6" in str(err)
     else:
         raise AssertionError("scoring a frame without a predictor must fail")
+
+
+def test_too_few_training_months_fail_with_both_counts():
+    fc.check_months(5, 12)
+    with pytest.raises(ValueError, match="has 2 besides 12 holdout months"):
+        fc.check_months(2, 12)

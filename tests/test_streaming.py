@@ -1,5 +1,7 @@
 from datetime import date, datetime
 
+import pytest
+
 from loanwatch.operators import rollrates as rr
 from loanwatch.operators import snapshots as sn
 from loanwatch.operators import vintage as vc
@@ -55,6 +57,38 @@ def test_stream_with_restart_equals_batch(spark):
     same_rows(merger.roll_rates().collect(), rr.roll_rates(buckets).collect())
 
 
+class _Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3, 4])
+def test_replay_after_a_stop_between_writes(spark, monkeypatch, writes):
+    ws = Workspace.fresh(spark, "replay-test")
+    merger = st.SnapshotMerger(ws)
+    batches = [spark.createDataFrame(b, LOAN_SNAPSHOTS) for b in DELIVERIES]
+    merger(batches[0], 0)
+    left = [writes]
+
+    def stopping(write):
+        def stop_after(*args, **kw):
+            done = write(*args, **kw)
+            left[0] -= 1
+            if left[0] == 0:
+                raise _Stopped
+            return done
+        return stop_after
+
+    with monkeypatch.context() as m:
+        m.setattr(ws, "write", stopping(ws.write))
+        m.setattr(ws, "write_partitions", stopping(ws.write_partitions))
+        with pytest.raises(_Stopped):
+            merger(batches[1], 1)
+    merger(batches[1], 1)
+    merger(batches[2], 2)
+    expected = vc.vintage_cube(vc.vintage_scope(sn.clean_loan_snapshots(_all_rows(spark))))
+    same_rows(merger.cube().collect(), expected.select(*vc.CUBE_COLUMNS).collect())
+
+
 def test_incremental_merge_is_idempotent(spark):
     ws = Workspace.fresh(spark, "merge-test")
     rows = _all_rows(spark)
