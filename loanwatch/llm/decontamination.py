@@ -128,7 +128,8 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD
     seeds = saved(near.withColumn("k", F.row_number().over(rarest)).where("k = 1").select("item_id", "gram", "place", "words").distinct())
     longest = seeds.agg(F.max(F.size("words"))).first()[0] or 0
     hits = _scan(docs, seeds, n, longest + longest // 4 + n)
-    meet = hits.join(seeds, "gram").where("doc_id is not null").withColumn("diagonal", F.floor((F.col("at") - F.col("place")) / F.size("words")))
+    # seeds that put the copy within a quarter of its length of each other share one passage, which reaches that much further
+    meet = hits.join(seeds, "gram").where("doc_id is not null").withColumn("diagonal", F.floor(4 * (F.col("at") - F.col("place")) / F.size("words")))
     once = meet.groupBy("doc_id", "item_id", "diagonal").agg(F.min_by(F.struct("passage", "low", "at", "place", "words"), "at").alias("m"))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,10 +22,10 @@ def _power_tables(n: int) -> list[np.ndarray]:
 
 
 def blocks(texts: list[str | None], size: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
-    """Cut a list of texts into runs of about ``size`` bytes, lower-cased in A-Z, with each run's start."""
+    """Cut a list of texts into runs of about ``size`` bytes, lower-cased, with each run's start."""
     start, held, total = 0, [], 0
     for i, text in enumerate(texts):
-        data = (text or "").encode("utf-8", "replace").lower()
+        data = (text or "").lower().encode("utf-8", "replace")
         held.append(data)
         total += len(data)
         if total >= size:
