@@ -36,8 +36,10 @@ def hold_digests(spark: SparkSession, path: str, state: str, digest: Callable[[C
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass",
                      "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    # small changes instead of whole snapshots, and buffers that many stores on one executor can afford
-    for name, value in (("changelogCheckpointing.enabled", "true"), ("writeBufferSizeMB", "4"), ("boundedMemoryUsage", "true")):
+    # small changes instead of whole snapshots, and buffers and files that many stores on one executor can afford:
+    # without the last setting each store reserves megabytes of disk for files that stay small
+    for name, value in (("changelogCheckpointing.enabled", "true"), ("writeBufferSizeMB", "4"), ("boundedMemoryUsage", "true"),
+                        ("allowFAllocate", "false")):
         session.conf.set(f"spark.sql.streaming.stateStore.rocksdb.{name}", value)
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))  # a store for each
     rows = session.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path}*")
