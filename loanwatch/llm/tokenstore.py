@@ -27,7 +27,7 @@ from loanwatch.llm.terms import mix
 from loanwatch.session import checkpoint_root, ship_package_code
 
 END_ID = 2
-_CACHED = 200_000  # distinct pieces of text whose ids a task remembers
+_CACHED = 500_000  # distinct pieces of text whose ids a task remembers
 _UNSURE = re.compile(r"\s (?:\s|\Z)")
 _KEYS_PER_INDEX = 1 << 20
 
@@ -41,23 +41,51 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        size = self.tokenizer.get_vocab_size()
+        self.type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        #: Ids that begin with a space, which byte-level vocabularies write as this letter.
+        self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str | None) -> bytes:
-        text = text or ""
-        if _UNSURE.search(text) or any(s in text for s in self.special):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        pieces = [first, *[" " + p for p in rest]]
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces: encoded as one text, and cut where an id begins with a space."""
+        spaced = [" " + p for p in pieces]
+        joined = self._encode(["".join(spaced)])[0]
+        cuts = np.flatnonzero(self.begins[np.frombuffer(joined, self.type)]) * self.type.itemsize
+        if len(cuts) == len(pieces):
+            ends = [*cuts[1:].tolist(), len(joined)]
+            self.known.update(zip(pieces, [joined[a:b] for a, b in zip(cuts.tolist(), ends)]))
+        else:
+            self.known.update(zip(pieces, self._encode(spaced)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        whole = [bool(_UNSURE.search(t)) or any(s in t for s in self.special) for t in texts]
+        pieces = [[t] if w else t.split(" ") for t, w in zip(texts, whole)]
         if len(self.known) > _CACHED:
             self.known.clear()
-        new = list({p for p in pieces if p not in self.known})
-        self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
+        if "" not in self.known:
+            self.known[""] = self._encode([" "])[0]
+        new = {p for ps in pieces for p in ps[1:]}.difference(self.known)
+        if new:
+            self._learn(list(new))
+        ids = self.known.__getitem__
+        return [first + b"".join(map(ids, ps[1:])) for first, ps in zip(self._encode([ps[0] for ps in pieces]), pieces)]
+
+
+def _runs(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
+    """The texts in runs of about ``size`` characters; null is empty."""
+    run, total = [], 0
+    for text in texts:
+        run.append(text.as_py() or "")
+        total += len(run[-1])
+        if total >= size:
+            yield run
+            run, total = [], 0
+    if run:
+        yield run
 
 
 def _save(root: str, name: str, parts: Iterator[bytes]) -> None:
@@ -126,8 +154,8 @@ def write_store(docs: DataFrame, root: str, tokenizer_json: str, end_id: int = E
         def payload() -> Iterator[bytes]:
             at, last, copy = 0, None, 0
             for b in batches:
-                for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text")):
-                    data = encoder.encode(text.as_py()) + end
+                encoded = (ids + end for run in _runs(b.column("text")) for ids in encoder.encode(run))
+                for doc, data in zip(b.column("doc_id").to_pylist(), encoded):
                     copy, last = (copy + 1 if doc == last else 0), doc
                     n = len(data) // encoder.type.itemsize
                     rows.append((doc, copy, shard, at, n))
