@@ -218,8 +218,15 @@ def _pandas_levels(pdf: pd.DataFrame) -> Levels:
     return Levels.from_rows(rows)
 
 
+#: Standard error of a log effect beyond which the data do not determine it: no finite maximum, or aliased levels.
+UNDETERMINED = 100.0
+
+
 def _segment_effects(pdf: pd.DataFrame, p0: int, parm: str, scale: float) -> pd.DataFrame:
-    """Fit one segment's cells in-task and return its effect rows (empty without ``p0``)."""
+    """Fit one segment's cells in-task and return its effect rows (empty without ``p0``).
+
+    Effects that the segment's cells do not determine are NULL.
+    """
     levels = _pandas_levels(pdf)
     if p0 not in set(levels.kept("P").tolist()):
         return pd.DataFrame(columns=[f.name for f in EFFECT_SCHEMA.fields])
@@ -229,14 +236,17 @@ def _segment_effects(pdf: pd.DataFrame, p0: int, parm: str, scale: float) -> pd.
     pos = [np.searchsorted(arr, kept[k].to_numpy()) for k, arr in
            (("A", design.ages), ("P", design.periods), ("C", design.cohorts))]
     cols = design.columns(*pos)
-    b, cov, _ = am.poisson_fit(cols, kept["D"].to_numpy(float), kept["Y"].to_numpy(float), design.n_cols)
-    eff = am.effects(design, b, cov, p0, parm, scale)
+    with am.single_blas_thread():
+        b, cov, _ = am.poisson_fit(cols, kept["D"].to_numpy(float), kept["Y"].to_numpy(float), design.n_cols, ridge=1e-10)
+        eff = am.effects(design, b, cov, p0, parm, scale)
     months = dict(zip(pdf["P"], pdf["month"]))
     cohorts = dict(zip(pdf["C"], pdf["cohort"]))
     out = []
     for effect, kind, dates in (("age", "A", None), ("period", "P", months), ("cohort", "C", cohorts)):
         levels_, est, lo, up = eff[effect]
-        fitted = {int(k): (e, lw, u) for k, e, lw, u in zip(levels_, est, lo, up)}
+        with np.errstate(all="ignore"):
+            sure = np.log(up) - np.log(est) < am.Z95 * UNDETERMINED
+        fitted = {int(k): (e, lw, u) for k, e, lw, u, ok in zip(levels_, est, lo, up, sure) if ok}
         for k in sorted(levels.totals[kind]):
             e, lw, u = fitted.get(k, (None, None, None))
             out.append((effect, k, None if dates is None else dates[k], _f(e), _f(lw), _f(u)))

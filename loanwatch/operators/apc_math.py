@@ -203,14 +203,19 @@ def _solve(a: np.ndarray, rhs: np.ndarray) -> np.ndarray:
         return np.linalg.lstsq(a, rhs, rcond=None)[0]
 
 
+def _damped(m: np.ndarray, ridge: float) -> np.ndarray:
+    return m + ridge * np.diag(np.diag(m))
+
+
 def poisson_fit(cols: np.ndarray, d: np.ndarray, y: np.ndarray, k: int,
-                tol: float = 1e-13, max_iter: int = 200):
+                tol: float = 1e-13, max_iter: int = 200, ridge: float = 0.0):
     """Maximum-likelihood Poisson fit with offset ``log y`` by iteratively reweighted least squares.
 
     Starts from the overall rate and halves a step whenever it would raise
     the deviance, so sparse tables with near-empty levels do not diverge.
     Returns coefficients, their covariance ``(X' diag(mu) X)^-1`` and the
-    fitted means.
+    fitted means. A small ``ridge`` damps the steps, not the coefficients: the
+    maximum stays, and directions the data do not determine get huge variances.
     """
     offset = np.log(y)
 
@@ -225,7 +230,7 @@ def poisson_fit(cols: np.ndarray, d: np.ndarray, y: np.ndarray, k: int,
     for _ in range(max_iter):
         z = eta - offset + (d - mu) / mu
         xtwx, xtwz = normal_equations(cols, mu, z, k)
-        step = _solve(xtwx, xtwz) - b
+        step = _solve(_damped(xtwx, ridge), xtwz - xtwx @ b) if ridge else _solve(xtwx, xtwz) - b
         if not np.all(np.isfinite(step)):
             break
         for _half in range(60):
@@ -244,7 +249,7 @@ def poisson_fit(cols: np.ndarray, d: np.ndarray, y: np.ndarray, k: int,
         if converged:
             break
     xtwx, _ = normal_equations(cols, mu, np.zeros_like(mu), k)
-    return b, _inverse(xtwx), mu
+    return b, _inverse(_damped(xtwx, ridge)), mu
 
 
 def _inverse(m: np.ndarray) -> np.ndarray:

@@ -57,31 +57,32 @@ def risk_flags() -> list:
 
 def loan_risk_enrichment(clean: DataFrame, bureau_state: DataFrame, applications: DataFrame,
                          credit_info: DataFrame, as_of: date, start: date = FIRST_BUREAU_MONTH,
-                         product: str = UNSECURED, hot_customers: list | None = None) -> DataFrame:
+                         product: str = UNSECURED, hot_customers: dict | None = None) -> DataFrame:
     """Active unsecured loan-months with bureau grade (else application grade) and flags.
 
     All joins are left joins, so unmatched loans stay. Applications and
     credit records are not deduplicated: a receipt with two new-business
-    applications repeats its loan rows, as in the source system. Customers in
-    ``hot_customers`` are spread over several join tasks by a salt.
+    applications repeats its loan rows, as in the source system. They are joined
+    with each other first, so that the loans are shuffled by receipt only once.
+    Customers in ``hot_customers`` are spread over as many join tasks as it says.
     """
     loans = active_unsecured(clean, start, as_of, product).select(
         "loan_id", "month", "customer_id", "receipt_no", "area_code", "balance")
     state = bureau_state.select("customer_id", "month", F.col("grade").alias("bureau_grade"),
                                 "open_loans", "days_past_due", "low_credit_amount")
     with_bureau = salted_left_join(loans, state, ["customer_id", "month"], "customer_id",
-                                   hot_customers or [], spread_col="loan_id")
+                                   hot_customers or {}, spread_col="loan_id")
     new_business = (applications.where(F.col("business_type") == NEW_BUSINESS)
                     .select("receipt_no", "application_id"))
     scores = credit_info.select("application_id", F.col("grade").alias("application_grade"))
-    joined = (with_bureau.join(new_business, "receipt_no", "left")
-              .join(scores, "application_id", "left"))
+    graded = new_business.join(scores, "application_id", "left").select("receipt_no", "application_grade")
+    joined = with_bureau.join(graded, "receipt_no", "left")
     return joined.select(
         "loan_id", "month", "customer_id", "area_code", "balance",
         F.coalesce("bureau_grade", "application_grade").alias("grade"), *risk_flags())
 
 
-def hot_customers_of(snapshots: DataFrame, as_of: date, start: date = FIRST_BUREAU_MONTH) -> list:
+def hot_customers_of(snapshots: DataFrame, as_of: date, start: date = FIRST_BUREAU_MONTH) -> dict:
     """Customers holding a large share of the raw loan rows in the enrichment window.
 
     Read from the raw rows (two pruned columns, no deduplication): the choice

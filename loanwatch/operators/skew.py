@@ -14,41 +14,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the rows ...
+#: A key is hot when it holds at least this share of the rows, so there are at most 100 of them.
 HOT_SHARE = 0.01
-# ... and at most this many hot keys are split off; the rest join as usual.
-MAX_HOT_KEYS = 64
-# Number of tasks a hot key's rows are spread over.
-SALTS = 16
+#: Rows of a hot key that one join task should read.
+ROWS_PER_TASK = 1_000_000
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
-             max_keys: int = MAX_HOT_KEYS) -> list:
-    """Values of ``key`` holding at least ``share`` of the rows of ``df`` (at most ``max_keys``)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col(key).isNotNull())
-    top = counts.orderBy(F.desc("_n")).limit(max_keys).collect()
-    if not top:
-        return []
-    total = df.count()
-    return [row[key] for row in top if row["_n"] >= share * total and row["_n"] > 1]
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, rows_per_task: int = ROWS_PER_TASK) -> dict:
+    """Values of ``key`` with at least ``share`` of the rows of ``df``, and the tasks each needs; one task is left out."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    hot = counts.where(F.col(key).isNotNull() & (F.col("_n") > rows_per_task) & (F.col("_n") >= share * total))
+    return {row[key]: -(-row["_n"] // rows_per_task) for row in hot.collect()}
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot_col: str,
-                     hot_values: list, salts: int = SALTS, spread_col: str | None = None) -> DataFrame:
-    """``left.join(right, on, "left")`` with the rows of hot keys spread over ``salts`` tasks.
+                     hot: dict, spread_col: str) -> DataFrame:
+    """``left.join(right, on, "left")`` with the rows of each key in ``hot`` spread over its number of tasks.
 
     A hot key's left rows get a salt from a hash of ``spread_col`` (any
     column that varies within the key); its right rows are copied once per
-    salt. Other keys keep salt 0 and are not copied, so the right side grows
-    by at most ``len(hot_values) * (salts - 1)`` rows per key value of the
-    remaining join columns. The left side is read once.
+    salt. Other keys keep salt 0 and are not copied. The left side is read once.
     """
-    if not hot_values:
+    if not hot:
         return left.join(right, list(on), "left")
-    is_hot = F.col(hot_col).isin(*hot_values)
-    spread = F.col(spread_col) if spread_col else F.monotonically_increasing_id()
-    salted_left = left.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(0).cast("int"))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_right = right.withColumn("_salt", F.explode(copies))
+    tasks = F.lit(1)
+    for value, n in hot.items():
+        tasks = F.when(F.col(hot_col) == value, n).otherwise(tasks)
+    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(spread_col), tasks).cast("int"))
+    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return salted_left.join(salted_right, [*on, "_salt"], "left").drop("_salt")

@@ -105,3 +105,19 @@ def test_cells_and_calendars(spark):
     cal = {(r.kind, r.month): (r.rank, r.offset) for r in apc.period_cohort_calendars(cube).collect()}
     assert cal[("period", date(2008, 3, 1))] == (3, 15)
     assert cal[("cohort", date(2008, 1, 1))] == (4, 25)
+
+
+def test_undetermined_area_effects_are_null():
+    import pandas as pd
+
+    from loanwatch.operators import apc
+
+    # made-up cells: every age from 3 to 8 in each of 12 periods, with events throughout ...
+    full = pd.DataFrame([(a, p, p - a, 5 + (a * p) % 7, 100.0) for a in range(3, 9) for p in range(1, 13)], columns=list("APCDY"))
+    # ... and two blocks that share no age, period or cohort, so nothing ties their levels together
+    split = full[((full.A < 6) & (full.P < 5)) | ((full.A >= 6) & (full.P >= 11))]
+    for cells, known in ((full, True), (split, False)):
+        cells = cells.assign(month=None, cohort=None)
+        got = apc._segment_effects(cells, 2, "ACP", 100.0)
+        period = got[(got.effect == "period") & (got.idx != 2)].estimate
+        assert period.notna().all() if known else period.isna().all()

@@ -51,13 +51,31 @@ def test_salted_join_equals_plain_join(spark):
                                  "loan_id long, customer_id long, month date")
     right = spark.createDataFrame([(1, date(2019, 1, 1), "x"), (1, date(2019, 2, 1), "y"),
                                    (3, date(2019, 2, 1), "z")], "customer_id long, month date, v string")
-    hot = skew.hot_keys(left, "customer_id", share=0.2)
-    assert hot == [1]
-    split = skew.salted_left_join(left, right, ["customer_id", "month"], "customer_id", hot,
-                                  salts=4, spread_col="loan_id")
+    hot = skew.hot_keys(left, "customer_id", share=0.2, rows_per_task=10)
+    assert hot == {1: 4} and skew.hot_keys(left, "customer_id", share=0.2) == {}
+    split = skew.salted_left_join(left, right, ["customer_id", "month"], "customer_id", hot, spread_col="loan_id")
     same_rows(split.collect(), left.join(right, ["customer_id", "month"], "left").collect())
 
 
+def test_enrichment_by_hand(spark):
+    jan = date(2019, 1, 1)
+    clean = spark.createDataFrame(
+        [(i, jan, i, r, "A01", 100, "신용", "11", 0, 0, date(2018, 1, 1)) for i, r in ((1, 10), (2, 20), (3, 30), (4, None))],
+        "loan_id long, month date, customer_id long, receipt_no long, area_code string, balance long, product string, "
+        "subclass string, ppd int, writeoff long, orig_date date")
+    state = spark.createDataFrame([(1, jan, 5, 3, 29, 0), (2, jan, None, 2, 30, 1)], "customer_id long, month date, "
+                                  "grade int, open_loans int, days_past_due int, low_credit_amount long")
+    applications = spark.createDataFrame([(100, 10, "01"), (200, 20, "01"), (201, 20, "01"), (300, 30, "02")],
+                                         "application_id long, receipt_no long, business_type string")
+    credit = spark.createDataFrame([(100, 9), (200, 7), (300, 8)], "application_id long, grade int")
+    for hot in ({}, {1: 3, 2: 2}):
+        rows = bu.loan_risk_enrichment(clean, state, applications, credit, jan, hot_customers=hot).select(
+            "loan_id", "grade", "multi_debt", "latent_default", "low_credit").collect()
+        # loan 2 has two new-business applications, one without a grade; loans 3 and 4 have nothing to take one from
+        assert sorted(map(tuple, rows), key=str) == [
+            (1, 5, 1, 0, 0), (2, 7, 0, 1, 1), (2, None, 0, 1, 1), (3, None, 0, 0, 0), (4, None, 0, 0, 0)]
+
+
 QUERIES = [
     ("bureau_latest_state", bu.BUREAU_LATEST_STATE_SQL),
     ("loan_risk_enrichment", bu.LOAN_RISK_ENRICHMENT_SQL),
