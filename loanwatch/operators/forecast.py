@@ -54,9 +54,9 @@ def check_months(training: int, holdout: int, folds: int = FOLDS) -> None:
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Deterministic, balanced folds: months ordered by a seeded hash, dealt round-robin."""
+    """Deterministic, balanced folds: months ordered by a seeded hash, dealt round-robin; a month stays in one fold."""
     order = Window.partitionBy().orderBy(F.xxhash64(F.col("month"), F.lit(seed)), "month")
-    return rows.withColumn("fold", ((F.row_number().over(order) - 1) % folds).cast("int"))
+    return rows.withColumn("fold", ((F.dense_rank().over(order) - 1) % folds).cast("int"))
 
 
 def forest(predictors: list[str], num_trees: int = NUM_TREES, seed: int = SEED,
