@@ -18,6 +18,7 @@ from loanwatch.operators import bureau as bu
 from loanwatch.operators import forecast as fc
 from loanwatch.operators import history as hi
 from loanwatch.operators import monitoring as mon
+from loanwatch.operators import paths
 from loanwatch.operators import rollrates as rr
 from loanwatch.operators import snapshots as sn
 from loanwatch.operators import vintage as vc
@@ -81,6 +82,14 @@ def roll_rates_by_segment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return rr.roll_rates(buckets, SEGMENT)
 
 
+def loan_state_transitions(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return paths.loan_state_transitions(_tables(spark, warehouse_dir).loan_snapshots, DEFAULT_AS_OF)
+
+
+def vintage_delinquency_curves(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return paths.vintage_delinquency_curves(_tables(spark, warehouse_dir).loan_snapshots, DEFAULT_AS_OF)
+
+
 # -- bureau, exposure and history ----------------------------------------------------
 
 def bureau_latest_state(spark: SparkSession, warehouse_dir: str) -> DataFrame:
