@@ -9,6 +9,7 @@ a fingerprint of its key, so that keys that are not in the store are told apart.
 from __future__ import annotations
 
 import io
+import os
 import re
 import uuid
 import zlib
@@ -37,6 +38,7 @@ class Encoder:
     tokenizer, so that pieces are encoded once and remembered; other texts are encoded whole."""
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already keep all cores busy
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -241,6 +243,4 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    import os
-
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
