@@ -21,6 +21,7 @@ from loanwatch.operators import monitoring as mon
 from loanwatch.operators import paths
 from loanwatch.operators import rollrates as rr
 from loanwatch.operators import snapshots as sn
+from loanwatch.operators import trends
 from loanwatch.operators import vintage as vc
 from loanwatch.plans import segments as seg
 from loanwatch.plans.monthly import DEFAULT_AS_OF, ForecastRun, MonthlyRun
@@ -77,6 +78,10 @@ def delinquency_rates_by_segment(spark: SparkSession, warehouse_dir: str) -> Dat
     return vc.delinquency_rates(vintage_cube_by_segment(spark, warehouse_dir), SEGMENT)
 
 
+def area_delinquency_trends(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return trends.delinquency_trends(delinquency_rates_by_segment(spark, warehouse_dir), SEGMENT)
+
+
 def roll_rates_by_segment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     buckets = rr.delinquency_buckets(_clean(spark, warehouse_dir), DEFAULT_AS_OF, by=SEGMENT)
     return rr.roll_rates(buckets, SEGMENT)
