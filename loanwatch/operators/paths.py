@@ -61,15 +61,12 @@ def vintage_delinquency_curves(snapshots: DataFrame, as_of: date, first_cohort:
     loans = loans.withColumn("cohort", F.trunc("opened", "MM"))
     mob = F.when(F.col("month").isNotNull(), F.greatest(whole_months("month", "cohort"), F.lit(0)))
     steps = loans.groupBy("cohort", mob.alias("mob")).agg(F.count(F.lit(1)).alias("n"))
-    # from here on there is at most one row for each cohort and month
+    # a cohort has at most one step for each month
+    curves = steps.groupBy("cohort").agg(F.sum("n").alias("loans_n"), F.collect_list(F.struct("mob", "n")).alias("steps"))
     ages = F.sequence(F.lit(0), whole_months("as_of", "cohort"))
-    spine = (steps.groupBy("cohort").agg(F.sum("n").alias("loans_n")).withColumn("as_of", F.lit(as_of))
-             .select("cohort", "loans_n", F.explode(ages).alias("mob")))
-    so_far = Window.partitionBy("cohort").orderBy("mob")
-    curve = spine.join(steps, ["cohort", "mob"], "left").withColumn(
-        "reached_n", F.coalesce(F.sum("n").over(so_far), F.lit(0)))
-    return curve.select("cohort", F.col("mob").cast("int").alias("mob"), "loans_n", "reached_n",
-                        (F.col("reached_n") / F.col("loans_n")).alias("reached_share"))
+    curve = curves.withColumn("as_of", F.lit(as_of)).withColumn("mob", F.explode(ages)).withColumn("reached_n", F.aggregate(
+        F.filter("steps", lambda s: s.mob <= F.col("mob")), F.lit(0).cast("long"), lambda total, s: total + s.n))
+    return curve.select("cohort", "mob", "loans_n", "reached_n", (F.col("reached_n") / F.col("loans_n")).alias("reached_share"))
 
 
 LOAN_STATE_TRANSITIONS_SQL = f"""
