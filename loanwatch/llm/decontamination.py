@@ -1,8 +1,8 @@
-"""Find benchmark items in training documents: rare n-gram seeds, then Smith-Waterman alignment.
+"""Find benchmark items in training documents: n-gram seeds, then Smith-Waterman alignment.
 
-Of every few neighbouring n-grams of an item, the one that is rarest in the corpus is its
-seed. Wherever a document holds a seed, the words around it are aligned with the item,
-so that copies with words changed, left out or added are found as well.
+Every n-gram of an item is a seed. Wherever a document holds one, and enough of the item's
+words stand around it for a copy, these words are aligned with the item, so that copies
+with words changed, left out or added are found as well.
 """
 
 from __future__ import annotations
@@ -11,16 +11,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanwatch.llm.common import saved, table
 from loanwatch.llm.terms import blocks, mix, word_hashes
 from loanwatch.session import ship_package_code
 
+#: Words of a seed. A copy of more than 10 words that reaches the threshold with words replaced or left out holds one.
 NGRAM = 3
-#: N-grams among which the rarest is the seed: every run of NGRAM + WINDOW - 1 shared words has one.
-WINDOW = 4
 #: Share of the best possible alignment score from which a passage counts as a copy.
 THRESHOLD = 0.6
 _FILTER_BITS = 1 << 24
@@ -65,8 +64,8 @@ def _bitmap(grams: DataFrame) -> np.ndarray:
     return np.packbits(bits)
 
 
-def _scan(docs: DataFrame, grams: DataFrame, n: int, reach: int | None) -> DataFrame:
-    """N-grams of the documents that pass the filter: counted by batch, or each with the words around it."""
+def _scan(docs: DataFrame, grams: DataFrame, n: int, reach: int) -> DataFrame:
+    """N-grams of the documents that pass the filter, each with the words around it."""
     ship_package_code()
     shared = docs.sparkSession.sparkContext.broadcast(_bitmap(grams))
 
@@ -75,10 +74,7 @@ def _scan(docs: DataFrame, grams: DataFrame, n: int, reach: int | None) -> DataF
         for b in batches:
             for start, owner, h, gram, at in _ngrams(b.column("text").to_pylist(), n):
                 hit = np.flatnonzero(bits[gram % _FILTER_BITS])
-                if reach is None:
-                    found, times = np.unique(gram[hit], return_counts=True)
-                    yield pa.RecordBatch.from_pydict({"gram": found, "times": times.astype(np.int64)})
-                elif len(hit):
+                if len(hit):
                     ids, signed = b.column("doc_id").to_pylist(), h.view(np.int64)
                     first = np.searchsorted(owner, owner[at[hit]])
                     last = np.searchsorted(owner, owner[at[hit]], side="right")
@@ -88,8 +84,6 @@ def _scan(docs: DataFrame, grams: DataFrame, n: int, reach: int | None) -> DataF
                         "at": (at[hit] - first).astype(np.int64), "low": (low - first).astype(np.int64),
                         "passage": pa.array([signed[i:j] for i, j in zip(low, high)], pa.list_(pa.int64()))})
 
-    if reach is None:
-        return docs.select("text").mapInArrow(scan, "gram long, times long")
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         scan, "doc_id long, gram long, at long, low long, passage array<long>")
 
@@ -112,24 +106,20 @@ def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM, window: int = WINDOW) -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` (0 to 1), ``first_word``, ``last_word`` of each item's best copy in a document.
 
     Items with fewer than ``n`` words have no n-gram and are never found. Null texts hold no words,
     rows without an id are left out, repeated rows give one result and other columns are ignored.
     """
-    grams = saved(item_ngrams(items, n))
-    counts = _scan(docs, grams, n, None).groupBy("gram").agg(F.sum("times").alias("times"))
-    ranked = grams.join(counts, "gram", "left").withColumn("times", F.coalesce("times", F.lit(0)))
-    size = F.greatest(F.size("words") - n + 1 - window, F.lit(0))
-    near = ranked.select("*", F.explode(F.sequence(F.greatest(F.col("place") - window + 1, F.lit(0)),
-                                                   F.least("place", size))).alias("w"))
-    rarest = Window.partitionBy("item_id", "w").orderBy("times", "gram", "place")
-    seeds = saved(near.withColumn("k", F.row_number().over(rarest)).where("k = 1").select("item_id", "gram", "place", "words").distinct())
+    seeds = saved(item_ngrams(items, n))
     longest = seeds.agg(F.max(F.size("words"))).first()[0] or 0
     hits = _scan(docs, seeds, n, longest + longest // 4 + n)
+    # each word that a copy lacks costs at least its share of the score, so no copy lacks more than this
+    missing = F.size(F.array_distinct("words")) - F.size(F.array_intersect("words", "passage"))
+    meet = hits.join(seeds, "gram").where("doc_id is not null").where(missing <= (1 - threshold) * F.size("words") + 1e-9)
     # seeds that put the copy within a quarter of its length of each other share one passage, which reaches that much further
-    meet = hits.join(seeds, "gram").where("doc_id is not null").withColumn("diagonal", F.floor(4 * (F.col("at") - F.col("place")) / F.size("words")))
+    meet = meet.withColumn("diagonal", F.floor(4 * (F.col("at") - F.col("place")) / F.size("words")))
     once = meet.groupBy("doc_id", "item_id", "diagonal").agg(F.min_by(F.struct("passage", "low", "at", "place", "words"), "at").alias("m"))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
