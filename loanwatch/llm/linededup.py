@@ -67,17 +67,29 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return covered.join(kept, ["row", "n"]).select("row", "pos")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``row``, ``doc_id`` and ``text``, with a ``row`` of its own for each row, in the order of ``doc_id``.
+
+    That is ``doc_id`` itself where every row has one of its own. Otherwise the rows are sorted, those without ``doc_id``
+    last, numbered and saved, so that each keeps its number.
+    """
+    ids = docs.select("doc_id", "text")
+    if ids.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return ids.withColumn("row", F.col("doc_id"))
+    given = ids.withColumn("given", F.monotonically_increasing_id())  # spreads rows of one doc_id over the partitions
+    return saved(given.orderBy(F.asc_nulls_last("doc_id"), "given").drop("given").withColumn("row", F.monotonically_increasing_id()))
+
+
 def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``text`` without later copies of repeated runs, ``n_lines`` and ``removed_lines`` of every row.
 
-    The copy in the smallest ``doc_id`` stays, and in it the first. Lines are compared without blanks at
+    The copy in the smallest ``doc_id`` stays, and in it the first; rows without ``doc_id`` come last. Lines are compared without blanks at
     their ends; blank lines neither count nor break a run, and stay. Null texts stay null with no lines, empty
     texts stay empty; of repeated rows the first keeps its lines. Other columns are ignored.
     """
-    ids = docs.select("doc_id", "text")
-    later = later_copies(ids.select(F.col("doc_id").alias("row"), "text"), min_words)
-    gone = later.groupBy("row").agg(F.collect_set("pos").alias("gone"))
-    full = ids.join(gone, ids.doc_id == gone.row, "left").withColumn("lines", F.split("text", "\n"))
+    rows = _keyed(docs)
+    gone = later_copies(rows, min_words).groupBy("row").agg(F.collect_set("pos").alias("gone"))
+    full = rows.join(gone, "row", "left").withColumn("lines", F.split("text", "\n"))
     left = F.filter("lines", lambda x, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return full.select("doc_id", text.alias("text"), F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
