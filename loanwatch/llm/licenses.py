@@ -20,6 +20,20 @@ PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2
 #: Further notices, found by their share of tokens only.
 NOTICES = {"gpl": "gnu general public license", "bsd": "redistribution and use in source and binary forms",
            "all-rights-reserved": "copyright all rights reserved"}
+#: Opening paragraphs of the licenses, long enough to be found with words missing or changed.
+PARAGRAPHS = {
+    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+           "documentation files the software to deal in the software without restriction including without limitation "
+           "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
+    "apache-2": "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
+                "with the license you may obtain a copy of the license at",
+    "cc-by-nc": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+           "public license as published by the free software foundation",
+    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that "
+           "the following conditions are met",
+    "all-rights-reserved": "all rights reserved no part of this publication may be reproduced distributed or transmitted "
+                           "in any form or by any means without the prior written permission of the publisher"}
 THRESHOLD = 0.8
 _SPLIT = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -31,18 +45,18 @@ def words(text: Column) -> Column:
 
 
 def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
-                    threshold: float = THRESHOLD) -> DataFrame:
-    """License notices in every row of ``docs``; phrases and notices must not repeat a word.
+                    threshold: float = THRESHOLD, paragraphs: dict[str, str] = PARAGRAPHS) -> DataFrame:
+    """License notices in every row of ``docs``.
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places where a phrase stands), ``first_word`` and ``last_word``
     (their first and last start), ``base_labels``, ``labels`` (also of blocks that hold at least ``threshold`` of a
-    template's tokens within one word more than its length on either side) and ``score``, the best share.
+    template's distinct tokens within one word more than its length on either side) and ``score``, the best share.
     Null texts count as empty; repeated rows give a row each, and other columns are ignored.
     """
     spark = docs.sparkSession
-    templates = {k: v.split() for k, v in {**phrases, **notices}.items()}
-    tokens = sorted({w for t in templates.values() for w in t})
-    reach = max(map(len, templates.values())) + 1
+    templates = [(k, v.split(), of is phrases) for of in (phrases, notices, paragraphs) for k, v in of.items()]
+    tokens = sorted({w for _, t, _ in templates for w in t})
+    reach = max(len(t) for _, t, _ in templates) + 1
     # only the places of template tokens are needed from here on
     parsed = docs.select("doc_id", words(F.col("text")).alias("w")).select(
         "doc_id", F.size("w").cast("long").alias("n_words"),
@@ -51,14 +65,16 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     rows = saved(parsed.withColumn("row", F.monotonically_increasing_id()))
     counted = rows.select(F.explode("found.word").alias("word")).groupBy("word").count()
     often = {r["word"]: r["count"] for r in counted.collect()}  # one entry for each template token at most
-    order = {k: sorted(t, key=lambda w: (often.get(w, 0), w)) for k, t in templates.items()}
-    needed = {k: math.ceil(threshold * len(t) - 1e-9) for k, t in templates.items()}
-    prefix = [(w, k, n, templates[k].index(w), templates[k], needed[k], k in phrases)
-              for k, t in order.items() for n, w in enumerate(t[:len(t) - needed[k] + 1])]
+    prefix = []
+    for label, template, phrase in templates:
+        order = sorted(set(template), key=lambda w: (often.get(w, 0), w))
+        needed = math.ceil(threshold * len(order) - 1e-9)
+        prefix += [(w, label, n, template.index(w), " ".join(template), len(order), needed, phrase)
+                   for n, w in enumerate(order[:len(order) - needed + 1])]
     index = spark.range(1).select(F.explode(F.array(*[F.struct(
         F.lit(w).alias("token"), F.lit(k).alias("label"), F.lit(n).alias("rank"), F.lit(o).alias("offset"),
-        F.array(*map(F.lit, t)).alias("template"), F.lit(m).alias("needed"), F.lit(p).alias("phrase"))
-        for w, k, n, o, t, m, p in prefix])).alias("x")).select("x.*")
+        F.split(F.lit(t), " ").alias("template"), F.lit(d).alias("distinct"), F.lit(m).alias("needed"), F.lit(p).alias("phrase"))
+        for w, k, n, o, t, d, m, p in prefix])).alias("x")).select("x.*")
     anchors = sorted({x[0] for x in prefix})
     blocks = F.filter(F.transform("found", lambda x, i: F.when(x.word.isin(anchors), F.struct(
         x.alias("x"), F.slice("found", F.greatest(i - reach + 1, F.lit(1)), F.lit(2 * reach + 1)).alias("near")))),
@@ -68,11 +84,11 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     span = F.size("template") + 1
     inside = F.filter("near", lambda y: F.abs(y.at - F.col("at")) <= span)
     pairs = pairs.withColumn("inside", inside).where(
-        (F.size("inside") >= F.col("needed")) & (F.size("template") - F.col("rank") >= F.col("needed")))
+        (F.size("inside") >= F.col("needed")) & (F.col("distinct") - F.col("rank") >= F.col("needed")))
     start = F.col("at") - F.col("offset")
     whole = F.forall(F.sequence(F.lit(0), F.size("template") - 1), lambda i: F.exists(
         "near", lambda y: (y.at == start + i) & (y.word == F.get("template", i))))
-    shares = pairs.select("row", "label", (F.size(F.array_intersect("inside.word", "template")) / F.size("template")).alias("share"),
+    shares = pairs.select("row", "label", (F.size(F.array_intersect("inside.word", "template")) / F.col("distinct")).alias("share"),
                           F.when(F.col("phrase") & (F.col("rank") == 0) & whole, start.cast("long")).alias("start")).where(F.col("share") >= threshold)
     joined = lambda c: F.concat_ws(",", F.array_sort(F.collect_set(c)))
     found = shares.groupBy("row").agg(
