@@ -45,15 +45,21 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fingerprint`` of every document; a null text counts as empty."""
+    """``doc_id``, signed 64-bit ``fingerprint`` and text hashes ``x``, ``y`` of every document; a null text counts as empty."""
     ship_package_code()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = [fingerprint(t.as_py(), shingle) for t in b.column("text")]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(found, pa.int64()), b.column("x"), b.column("y")],
+                                             ["doc_id", "fingerprint", "x", "y"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), "text", *_text_hashes()).mapInArrow(
+        hashed, "doc_id long, fingerprint long, x long, y long")
+
+
+def _text_hashes() -> tuple[Column, Column]:
+    return F.xxhash64("text").alias("x"), F.xxhash64(F.lit(1), "text").alias("y")
 
 
 def _byte(fp: Column, position: int) -> Column:
@@ -79,27 +85,44 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, posted: int = 3) ->
     return a.join(b, (a.k == b.k) & (a.v == b.v) & near).select("a", "b").distinct()
 
 
+def _linked(prints: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Each fingerprint ``fp`` with its ``first`` row and its node ``rep``, and the components of these nodes.
+
+    Nodes are ordered by ``doc_id``, missing ones last, and differ for every fingerprint, so that
+    texts are linked by their likeness only, never by an id that they share or lack.
+    """
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "x", "y")).alias("first")
+    distinct = saved(prints.groupBy(F.col("fingerprint").alias("fp")).agg(first)
+                     .select("fp", "first", F.struct("first.no_id", "first.doc_id", "fp").alias("rep")))
+    return distinct, connected_components(close_pairs(distinct, max_bits))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row of ``docs``.
 
     Documents are linked when their fingerprints differ in at most ``max_bits`` bits;
-    ``component_id`` is the smallest ``doc_id`` reachable over links. Null and empty texts
-    have fingerprint zero. Repeated rows stay; rows without ``doc_id`` get the component of
-    their fingerprint. Other columns are ignored. An empty table gives an empty result.
+    ``component_id`` is the smallest ``doc_id`` reachable over links, null where no row there has one.
+    Null and empty texts have fingerprint zero. Repeated rows stay. Other columns are ignored. An empty
+    table gives an empty result.
     """
     prints = saved(fingerprints(docs, shingle))
-    distinct = saved(prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("rep")))
-    parts = connected_components(close_pairs(distinct.where("rep is not null"), max_bits))
+    distinct, parts = _linked(prints, max_bits)
     classes = (distinct.join(parts, distinct.rep == parts.node, "left")
-               .select("fp", F.coalesce("component", "rep").alias("component_id")))
+               .select("fp", F.coalesce("component", "rep")["doc_id"].alias("component_id")))
     return (prints.join(classes, prints.fingerprint == classes.fp)
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the smallest ``doc_id``."""
-    kept = near_duplicates(docs).where("doc_id is null or doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest ``doc_id``.
+
+    Only rows of one group compete, also where rows share a ``doc_id`` or have none.
+    """
+    distinct, parts = _linked(saved(fingerprints(docs)), MAX_BITS)
+    kept = distinct.join(parts, distinct.rep == parts.node, "left_anti").select("first.doc_id", "first.x", "first.y")
+    x, y = _text_hashes()
+    same = docs.doc_id.eqNullSafe(kept.doc_id) & (x == kept.x) & (y == kept.y)
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
