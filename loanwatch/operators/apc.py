@@ -199,9 +199,6 @@ class ApcFit:
         return self.spark.createDataFrame(
             rows, "model string, n_cells bigint, df int, deviance double, drift_ratio double")
 
-    def release(self) -> None:
-        return None
-
 
 def _f(v):
     """Plain float, or None for a missing or non-finite value."""

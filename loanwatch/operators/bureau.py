@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loanwatch.functions.dates import month_start
 from loanwatch.functions.numeric import in_units, ratio
 from loanwatch.operators.rollrates import UNSECURED, active_unsecured
-from loanwatch.operators.skew import hot_keys, salted_left_join
+from loanwatch.operators.skew import salted_left_join
 from loanwatch.operators.snapshots import CLEAN_LOAN_SNAPSHOTS_SQL
 
 FIRST_BUREAU_MONTH = date(2017, 3, 1)
@@ -64,7 +64,8 @@ def loan_risk_enrichment(clean: DataFrame, bureau_state: DataFrame, applications
     credit records are not deduplicated: a receipt with two new-business
     applications repeats its loan rows, as in the source system. They are joined
     with each other first, so that the loans are shuffled by receipt only once.
-    Customers in ``hot_customers`` are spread over as many join tasks as it says.
+    Adaptive execution splits the join tasks of customers with very many loans; where it is off,
+    ``hot_customers`` (see ``hot_keys``) names them and the tasks each is spread over.
     """
     loans = active_unsecured(clean, start, as_of, product).select(
         "loan_id", "month", "customer_id", "receipt_no", "area_code", "balance")
@@ -82,16 +83,6 @@ def loan_risk_enrichment(clean: DataFrame, bureau_state: DataFrame, applications
         F.coalesce("bureau_grade", "application_grade").alias("grade"), *risk_flags())
 
 
-def hot_customers_of(snapshots: DataFrame, as_of: date, start: date = FIRST_BUREAU_MONTH) -> dict:
-    """Customers holding a large share of the raw loan rows in the enrichment window.
-
-    Read from the raw rows (two pruned columns, no deduplication): the choice
-    only steers the join strategy, never the result.
-    """
-    window = snapshots.where(F.col("month").between(F.lit(start), F.lit(as_of))).select("customer_id")
-    return hot_keys(window, "customer_id")
-
-
 def risk_exposure(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Balance (10^8 won) and loan count per month, grade and flag combination."""
     return (enriched.groupBy(*by, "month", "grade", *FLAGS)

@@ -9,9 +9,11 @@ fresh workspace below ``spark.checkpoint.dir`` and return the stored table.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanwatch.operators import apc
 from loanwatch.operators import bureau as bu
@@ -23,23 +25,31 @@ from loanwatch.operators import rollrates as rr
 from loanwatch.operators import snapshots as sn
 from loanwatch.operators import trends
 from loanwatch.operators import vintage as vc
+from loanwatch.plans import closes
 from loanwatch.plans import segments as seg
-from loanwatch.plans.monthly import DEFAULT_AS_OF, ForecastRun, MonthlyRun
-from loanwatch.plans.monthly import backfill_forecast_archive as backfill
+from loanwatch.plans.monthly import DEFAULT_AS_OF, MODEL_NAME, ForecastRun, MonthlyRun
 from loanwatch.sources.stage import Workspace
-from loanwatch.sources.tables import InputTables
+from loanwatch.sources.tables import InputTables, inputs_version
+from loanwatch.sources.versions import RunState
 
 SEGMENT = ("area_code",)
 
 
-def _run(spark: SparkSession, warehouse_dir: str, label: str, **kw) -> MonthlyRun:
-    return MonthlyRun(InputTables(spark, warehouse_dir), Workspace.fresh(spark, label), **kw)
+def _run(spark: SparkSession, warehouse_dir: str, label: str, as_of: date, keep_clean: bool = False) -> MonthlyRun:
+    """A run of its own; ``keep_clean`` where the report reads the cleaned snapshots more than once."""
+    return MonthlyRun(_until(spark, warehouse_dir, as_of), Workspace.fresh(spark, label), as_of, keep_clean=keep_clean)
 
 
 def _tables(spark: SparkSession, warehouse_dir: str) -> InputTables:
     return InputTables(spark, warehouse_dir)
 
 
+def _until(spark: SparkSession, warehouse_dir: str, as_of: date) -> InputTables:
+    """The input tables without loan months after ``as_of``."""
+    loans = _tables(spark, warehouse_dir).loan_snapshots.where(F.col("month") <= F.lit(as_of))
+    return InputTables(spark, warehouse_dir, {"loan_snapshots": loans})
+
+
 def _clean(spark, warehouse_dir) -> DataFrame:
     return sn.clean_loan_snapshots(_tables(spark, warehouse_dir).loan_snapshots)
 
@@ -51,23 +61,23 @@ def clean_loan_snapshots(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def quarantine_snapshot_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _run(spark, warehouse_dir, "quarantine").quarantine()
+    return MonthlyRun(_tables(spark, warehouse_dir), Workspace.fresh(spark, "quarantine")).quarantine()
 
 
-def extract_vintage_cube(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _run(spark, warehouse_dir, "vintage").vintage_cube()
+def extract_vintage_cube(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _run(spark, warehouse_dir, "vintage", as_of).vintage_cube()
 
 
-def delinquency_rates(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _run(spark, warehouse_dir, "rates").delinquency_rates()
+def delinquency_rates(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _run(spark, warehouse_dir, "rates", as_of).delinquency_rates()
 
 
-def delinquency_buckets(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return rr.delinquency_buckets(_clean(spark, warehouse_dir), DEFAULT_AS_OF)
+def delinquency_buckets(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return rr.delinquency_buckets(_clean(spark, warehouse_dir), as_of)
 
 
-def roll_rates(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _run(spark, warehouse_dir, "rolls").roll_rates()
+def roll_rates(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _run(spark, warehouse_dir, "rolls", as_of).roll_rates()
 
 
 def vintage_cube_by_segment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -82,59 +92,55 @@ def area_delinquency_trends(spark: SparkSession, warehouse_dir: str) -> DataFram
     return trends.delinquency_trends(delinquency_rates_by_segment(spark, warehouse_dir), SEGMENT)
 
 
-def roll_rates_by_segment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    buckets = rr.delinquency_buckets(_clean(spark, warehouse_dir), DEFAULT_AS_OF, by=SEGMENT)
+def roll_rates_by_segment(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    buckets = rr.delinquency_buckets(_clean(spark, warehouse_dir), as_of, by=SEGMENT)
     return rr.roll_rates(buckets, SEGMENT)
 
 
-def loan_state_transitions(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return paths.loan_state_transitions(_tables(spark, warehouse_dir).loan_snapshots, DEFAULT_AS_OF)
+def loan_state_transitions(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return paths.loan_state_transitions(_tables(spark, warehouse_dir).loan_snapshots, as_of)
 
 
-def vintage_delinquency_curves(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return paths.vintage_delinquency_curves(_tables(spark, warehouse_dir).loan_snapshots, DEFAULT_AS_OF)
+def vintage_delinquency_curves(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return paths.vintage_delinquency_curves(_tables(spark, warehouse_dir).loan_snapshots, as_of)
 
 
 # -- bureau, exposure and history ----------------------------------------------------
 
-def bureau_latest_state(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return bu.bureau_latest_state(_tables(spark, warehouse_dir).bureau, DEFAULT_AS_OF)
+def bureau_latest_state(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return bu.bureau_latest_state(_tables(spark, warehouse_dir).bureau, as_of)
 
 
-def _enriched(spark, warehouse_dir) -> DataFrame:
+def _enriched(spark, warehouse_dir, as_of) -> DataFrame:
     t = _tables(spark, warehouse_dir)
-    hot = bu.hot_customers_of(t.loan_snapshots, DEFAULT_AS_OF)
     return bu.loan_risk_enrichment(sn.clean_loan_snapshots(t.loan_snapshots),
-                                   bu.bureau_latest_state(t.bureau, DEFAULT_AS_OF),
-                                   t.applications, t.credit_info, DEFAULT_AS_OF, hot_customers=hot)
+                                   bu.bureau_latest_state(t.bureau, as_of),
+                                   t.applications, t.credit_info, as_of)
 
 
-def loan_risk_enrichment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _enriched(spark, warehouse_dir)
+def loan_risk_enrichment(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _enriched(spark, warehouse_dir, as_of)
 
 
-def risk_exposure(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return bu.risk_exposure(_enriched(spark, warehouse_dir))
+def risk_exposure(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return bu.risk_exposure(_enriched(spark, warehouse_dir, as_of))
 
 
-def new_batch_months(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return hi.new_batch_months(risk_exposure(spark, warehouse_dir),
+def new_batch_months(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return hi.new_batch_months(risk_exposure(spark, warehouse_dir, as_of),
                                _tables(spark, warehouse_dir).exposure_history)
 
 
-def refresh_exposure_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    run = _run(spark, warehouse_dir, "exposure")
-    refreshed = run.refreshed_history()
-    run.risk_shares()
-    return refreshed
+def refresh_exposure_history(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _run(spark, warehouse_dir, "exposure", as_of).close_month()
 
 
-def risk_shares(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _run(spark, warehouse_dir, "shares").risk_shares()
+def risk_shares(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _run(spark, warehouse_dir, "shares", as_of).risk_shares()
 
 
-def risk_shares_by_segment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return bu.risk_shares_from_loans(_enriched(spark, warehouse_dir), SEGMENT)
+def risk_shares_by_segment(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return bu.risk_shares_from_loans(_enriched(spark, warehouse_dir, as_of), SEGMENT)
 
 
 def duplicate_new_business_receipts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -142,23 +148,23 @@ def duplicate_new_business_receipts(spark: SparkSession, warehouse_dir: str) ->
                                               _clean(spark, warehouse_dir))
 
 
-def history_vs_batch_differences(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return hi.history_vs_batch_differences(risk_exposure(spark, warehouse_dir),
+def history_vs_batch_differences(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return hi.history_vs_batch_differences(risk_exposure(spark, warehouse_dir, as_of),
                                            _tables(spark, warehouse_dir).exposure_history)
 
 
-def portfolio_monitoring_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _run(spark, warehouse_dir, "report").monitoring_report()
+def portfolio_monitoring_report(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _run(spark, warehouse_dir, "report", as_of, keep_clean=True).monitoring_report()
 
 
 # -- external series -----------------------------------------------------------------
 
-def macro_indicator_series(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _run(spark, warehouse_dir, "macro").macro_series()
+def macro_indicator_series(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _run(spark, warehouse_dir, "macro", as_of).macro_series()
 
 
-def housing_series(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _run(spark, warehouse_dir, "housing").housing_series()
+def housing_series(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _run(spark, warehouse_dir, "housing", as_of).housing_series()
 
 
 # -- approximate statistics ----------------------------------------------------------
@@ -167,53 +173,52 @@ def approx_distinct_borrowers_by_month(spark: SparkSession, warehouse_dir: str)
     return mon.approx_distinct_borrowers_by_month(_clean(spark, warehouse_dir))
 
 
-def approx_balance_quantiles_by_cohort(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return mon.approx_balance_quantiles_by_cohort(_clean(spark, warehouse_dir), DEFAULT_AS_OF)
+def approx_balance_quantiles_by_cohort(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return mon.approx_balance_quantiles_by_cohort(_clean(spark, warehouse_dir), as_of)
 
 
 # -- age-period-cohort model ---------------------------------------------------------
 
-def _shared(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_AS_OF) -> ForecastRun:
-    """The session's run for these inputs: finished stages and the trained model are reused."""
-    key = hashlib.sha1(f"{warehouse_dir}|{as_of}".encode()).hexdigest()[:12]
-    return ForecastRun(InputTables(spark, warehouse_dir), Workspace.shared(spark, key), as_of,
-                       reuse=True)
+def _shared(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> ForecastRun:
+    """The session's run for these inputs as they are now: finished stages and the trained model are reused."""
+    key = hashlib.sha1(f"{warehouse_dir}|{as_of}|{inputs_version(spark, warehouse_dir)}".encode()).hexdigest()[:12]
+    return ForecastRun(_until(spark, warehouse_dir, as_of), Workspace.shared(spark, key), as_of, reuse=True)
 
 
-def apc_cells(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).apc_cells()
+def apc_cells(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).apc_cells()
 
 
-def period_cohort_calendars(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return apc.period_cohort_calendars(_shared(spark, warehouse_dir).vintage_cube())
+def period_cohort_calendars(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return apc.period_cohort_calendars(_shared(spark, warehouse_dir, as_of).vintage_cube())
 
 
-def apc_period_effects(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).apc_period()
+def apc_period_effects(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).apc_period()
 
 
-def apc_cohort_effects(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).apc_cohort()
+def apc_cohort_effects(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).apc_cohort()
 
 
-def apc_age_effects(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).apc_age()
+def apc_age_effects(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).apc_age()
 
 
-def apc_period_with_drift(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).apc_period_with_drift()
+def apc_period_with_drift(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).apc_period_with_drift()
 
 
-def apc_fit_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).apc_summary()
+def apc_fit_summary(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).apc_summary()
 
 
-def apc_fitted_cells(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).apc_fitted_cells()
+def apc_fitted_cells(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).apc_fitted_cells()
 
 
-def fit_apc_effects(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).apc_effects()
+def fit_apc_effects(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).apc_effects()
 
 
 def apc_by_segment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -223,78 +228,78 @@ def apc_by_segment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 # -- features and forecast -----------------------------------------------------------
 
-def aligned_monthly_series(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).aligned_series()
+def aligned_monthly_series(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).aligned_series()
 
 
-def smoothed_features(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).smoothed()
+def smoothed_features(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).smoothed()
 
 
-def lag_matrix(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).lagged()
+def lag_matrix(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).lagged()
 
 
-def trend_slopes(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).trend()
+def trend_slopes(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).trend()
 
 
-def trend_labels(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).labels().select("month", "deter", "updn", "updn1", "target")
+def trend_labels(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).labels().select("month", "deter", "updn", "updn1", "target")
 
 
-def stale_feature_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).stale()
+def stale_feature_report(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).stale()
 
 
-def model_frame(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).model_frame()
+def model_frame(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).model_frame()
 
 
-def holdout_split(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).split()
+def holdout_split(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).split()
 
 
-def forest_cv_tuning(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).cv_results()
+def forest_cv_tuning(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).cv_results()
 
 
-def refit_forecast_model(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).refit()
+def refit_forecast_model(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).refit()
 
 
-def holdout_metrics(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).metrics()
+def holdout_metrics(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).metrics()
 
 
-def score_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).scored()
+def score_forecast(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).scored()
 
 
-def forecast_long_form(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return fc.forecast_long_form(score_forecast(spark, warehouse_dir))
+def forecast_long_form(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return fc.forecast_long_form(score_forecast(spark, warehouse_dir, as_of))
 
 
-def forecast_alerts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).alerts()
+def forecast_alerts(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).alerts()
 
 
-def latest_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return fc.latest_forecast(forecast_alerts(spark, warehouse_dir))
+def latest_forecast(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return fc.latest_forecast(forecast_alerts(spark, warehouse_dir, as_of))
 
 
-def monthly_forecast_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return _shared(spark, warehouse_dir).forecast_archive()
+def monthly_forecast_run(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _shared(spark, warehouse_dir, as_of).forecast_archive()
 
 
 # -- many segments, restarts and backfills ---------------------------------------------
 
-def trend_labels_by_segment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return seg.trend_labels_by_segment(_shared(spark, warehouse_dir))
+def trend_labels_by_segment(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return seg.trend_labels_by_segment(_shared(spark, warehouse_dir, as_of))
 
 
-def pooled_segment_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return seg.pooled_segment_forecast(_shared(spark, warehouse_dir))
+def pooled_segment_forecast(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return seg.pooled_segment_forecast(_shared(spark, warehouse_dir, as_of))
 
 
 def resume_monthly_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -303,24 +308,31 @@ def resume_monthly_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     The restarted run reads the finished stages back and builds only the rest;
     its archive rows equal those of an uninterrupted run.
     """
-    tables = InputTables(spark, warehouse_dir)
-    models = _shared(spark, warehouse_dir).ws
-    ws = Workspace.fresh(spark, "resume")
-    stopped = ForecastRun(tables, ws, DEFAULT_AS_OF, models=models)
+    tables, ws = InputTables(spark, warehouse_dir), Workspace.fresh(spark, "resume")
+    stopped = ForecastRun(tables, ws)
+    stopped.state.save_model(_shared(spark, warehouse_dir).model(), MODEL_NAME)
     stopped.delinquency_rates()
     stopped.roll_rates()
     stopped.risk_shares()
-    resumed = ForecastRun(tables, ws, DEFAULT_AS_OF, reuse=True, models=models)
-    return resumed.forecast_archive()
+    return ForecastRun(tables, ws, reuse=True).forecast_archive()
 
 
 BACKFILL_MONTHS = (date(2019, 12, 1), date(2020, 1, 1), date(2020, 2, 1))
 
 
-def backfill_forecast_archive(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    tables = InputTables(spark, warehouse_dir)
-    models = _shared(spark, warehouse_dir).ws
-    return backfill(tables, Workspace.fresh(spark, "backfill"), BACKFILL_MONTHS, models)
+def backfill_forecast_archive(spark: SparkSession, warehouse_dir: str, as_of_months: Sequence[date] = BACKFILL_MONTHS) -> DataFrame:
+    ws = Workspace.fresh(spark, "backfill")
+    return closes.backfill_forecast_archive(_tables(spark, warehouse_dir), ws, as_of_months, RunState(spark, ws.path("state")))
+
+
+#: The closes whose six months ahead are all known by the default month.
+BACKTEST_MONTHS = tuple(vc.as_of_range(date(2018, 9, 1), date(2019, 8, 1)))
+
+
+def forecast_backtest(spark: SparkSession, warehouse_dir: str, as_of_months: Sequence[date] = BACKTEST_MONTHS) -> DataFrame:
+    """Forecasts as past closes would have made them, beside what was found later."""
+    return closes.forecast_backtest(_tables(spark, warehouse_dir), Workspace.fresh(spark, "backtest"), as_of_months,
+                                    smoothed_features(spark, warehouse_dir))
 
 
 def vintage_cube_multi_asof(spark: SparkSession, warehouse_dir: str) -> DataFrame:

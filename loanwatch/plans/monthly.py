@@ -3,20 +3,22 @@
 ``MonthlyRun`` names every intermediate result of the monthly process and
 stores it in its ``Workspace``. With ``reuse=True`` a stage that was finished
 by an earlier, interrupted run of the same workspace is read back instead of
-rebuilt, which is how a stopped run resumes. The cleaned snapshots are staged
-once and shared by the cube, the buckets and the enrichment, so the large
-deduplicating shuffle runs once per run.
+rebuilt, which is how a stopped run resumes. Runs that read the cleaned
+snapshots several times store them once; single reports do not.
+
+What the next month's run starts from (exposure history, risk shares, cube,
+forecasts and the forest) is kept in a ``RunState``, whose folder the caller names.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanwatch.functions.dates import as_month
-from pyspark.ml import PipelineModel
 
 from loanwatch.operators import apc
 from loanwatch.operators import bureau as bu
@@ -31,27 +33,21 @@ from loanwatch.operators import vintage as vc
 from loanwatch.schemas import EXPOSURE_COLUMNS
 from loanwatch.sources.stage import Workspace
 from loanwatch.sources.tables import InputTables
+from loanwatch.sources.versions import RunState
 
 DEFAULT_AS_OF = date(2020, 2, 1)
 MODEL_NAME = "period_forest"
-# Stages that do not depend on the as-of month; runs for several as-of months
-# can share one stored copy of each.
-AS_OF_FREE = {"clean_snapshots", "quarantine", "vintage_cube", "delinquency_rates", "apc_cells",
-              "apc_period", "apc_cohort", "apc_age", "apc_summary", "apc_period_drift",
-              "apc_fitted_cells", "housing_series"}
 
 
 class MonthlyRun:
     """Stages of the monthly process for one ``as_of`` over one set of inputs."""
 
-    def __init__(self, tables: InputTables, workspace: Workspace, as_of=DEFAULT_AS_OF,
-                 reuse: bool = False, by: tuple[str, ...] = (), models: Workspace | None = None,
-                 shared: Workspace | None = None, archive: Workspace | None = None):
+    def __init__(self, tables: InputTables, workspace: Workspace, as_of=DEFAULT_AS_OF, reuse: bool = False,
+                 by: tuple[str, ...] = (), state: RunState | None = None, keep_clean: bool = True):
         self.tables = tables
         self.ws = workspace
-        self.models = models or workspace
-        self.shared = shared
-        self.archive = archive or workspace
+        self.state = state or RunState(workspace.spark, workspace.path("state"))
+        self.keep_clean = keep_clean
         self.as_of = as_month(as_of)
         self.reuse = reuse
         self.by = tuple(by)
@@ -67,20 +63,19 @@ class MonthlyRun:
         """Stored stage ``name``: reused when allowed and finished, else built and written."""
         if name in self._memo:
             return self._memo[name]
-        ws, reuse = self.ws, self.reuse
-        if self.shared is not None and name in AS_OF_FREE:
-            ws, reuse = self.shared, True
-        if reuse and ws.exists(name):
-            df = ws.read(name)
+        if self.reuse and self.ws.exists(name):
+            df = self.ws.read(name)
         else:
-            df = ws.write(build(), name, partition_by)
+            df = self.ws.write(build(), name, partition_by)
             self.built.append(name)
         self._memo[name] = df
         return df
 
     # -- loan snapshots ------------------------------------------------------------
     def clean_snapshots(self) -> DataFrame:
-        """Deduplicated snapshots, sorted by month inside each file so month filters skip row groups."""
+        """Deduplicated snapshots, sorted by month inside each stored file so month filters skip row groups."""
+        if not self.keep_clean:
+            return sn.clean_loan_snapshots(self.tables.loan_snapshots)
         return self.stage("clean_snapshots", lambda: sn.clean_loan_snapshots(
             self.tables.loan_snapshots).sortWithinPartitions("month"))
 
@@ -106,40 +101,35 @@ class MonthlyRun:
         return self.stage("bureau_state", lambda: bu.bureau_latest_state(self.tables.bureau, self.as_of))
 
     def enriched_loans(self) -> DataFrame:
-        def build():
-            hot = bu.hot_customers_of(self.tables.loan_snapshots, self.as_of)
-            return bu.loan_risk_enrichment(self.clean_snapshots(), self.bureau_state(),
-                                           self.tables.applications, self.tables.credit_info,
-                                           self.as_of, hot_customers=hot)
-        return self.stage("enriched_loans", build)
+        return self.stage("enriched_loans", lambda: bu.loan_risk_enrichment(
+            self.clean_snapshots(), self.bureau_state(), self.tables.applications, self.tables.credit_info, self.as_of))
 
     def exposure_batch(self) -> DataFrame:
         return self.stage("exposure_batch", lambda: bu.risk_exposure(self.enriched_loans()))
 
-    def stored_history(self) -> DataFrame:
-        """The exposure history of this workspace, seeded from the input table on first use."""
-        if not self.ws.exists("exposure_history"):
-            self.ws.write(self.tables.exposure_history, "exposure_history", ["month"])
-        return self.ws.read("exposure_history")
-
-    def taken_months(self) -> DataFrame:
-        return self.stage("taken_months", lambda: hi.new_batch_months(
-            self.exposure_batch(), self.stored_history()))
-
     def refreshed_history(self) -> DataFrame:
-        """Replace only the taken months of the stored history with the batch rows."""
-        if "refreshed_history" in self._memo:
-            return self._memo["refreshed_history"]
-        if not (self.reuse and self.ws.exists("refresh_done")):
-            taken = self.taken_months()
-            added = self.exposure_batch().join(F.broadcast(taken.select("month")), "month", "left_semi")
-            self.stored_history()
-            self.ws.write_partitions(added.select(*EXPOSURE_COLUMNS), "exposure_history", ["month"])
-            self.ws.write(taken, "refresh_done")
+        """The stored exposure history after the months taken from this run's batch have replaced their old rows.
+
+        The history starts as the input table. The new version is committed whole, so a run that stops
+        before leaves the old one, and a resumed run does not refresh twice.
+        """
+        table = self.state.table("exposure_history")
+        if not table.latest():
+            table.write(self.tables.exposure_history.select(*EXPOSURE_COLUMNS), ["month"])
+        if not (self.reuse and table.note().get("run") == self.ws.root):
+            before, batch = table.latest(), self.exposure_batch()
+            taken = hi.new_batch_months(batch, table.read(before)).select("month")
+            added = batch.join(F.broadcast(taken), "month", "left_semi").select(*EXPOSURE_COLUMNS)
+            table.write(added, ["month"], keep=True, after=before, note={"run": self.ws.root, "as_of": str(self.as_of)})
             self.built.append("refreshed_history")
-        df = self.ws.read("exposure_history").select(*EXPOSURE_COLUMNS)
-        self._memo["refreshed_history"] = df
-        return df
+        return table.read()
+
+    def close_month(self) -> DataFrame:
+        """Refresh the stored exposure history, store this run's risk shares beside it and return the history."""
+        history = self.refreshed_history()
+        self.state.table("risk_shares").write(
+            self.risk_shares().withColumn("as_of", F.lit(self.as_of)), ["as_of"], keep=True)
+        return history
 
     def risk_shares(self) -> DataFrame:
         return self.stage("risk_shares", lambda: bu.risk_shares(self.refreshed_history()))
@@ -224,8 +214,8 @@ class ForecastRun(MonthlyRun):
     def split(self) -> DataFrame:
         return fc.holdout_split(self.model_frame())
 
-    def training_frame(self) -> DataFrame:
-        """The model frame over a longer past, which the forest is trained on.
+    def training_series(self) -> DataFrame:
+        """The aligned series over a longer past.
 
         Archived exposure of earlier years, summed over the sales areas, precedes the
         exposure history, and revised housing values replace those first published.
@@ -236,9 +226,14 @@ class ForecastRun(MonthlyRun):
             revised = self.tables.housing_revisions.select("month", F.col("housing_index").alias("revised"))
             housing = self.housing_series().join(F.broadcast(revised), "month", "left").select(
                 "month", F.coalesce("revised", "housing_index").alias("housing_index"))
-            smoothed = fe.smoothed_features(fe.aligned_monthly_series(
-                self.macro_series(), housing, self.apc_period(), shares, self.roll_rates(),
-                self.delinquency_rates(), self.as_of))
+            return fe.aligned_monthly_series(self.macro_series(), housing, self.apc_period(), shares,
+                                             self.roll_rates(), self.delinquency_rates(), self.as_of)
+        return self.stage("training_series", build)
+
+    def training_frame(self) -> DataFrame:
+        """The model frame over the longer past, which the forest is trained on."""
+        def build():
+            smoothed = fe.smoothed_features(self.training_series())
             lagged = fe.lag_matrix(smoothed)
             stale = [r.feature for r in fe.stale_features(lagged, self.as_of).collect()]
             return fe.model_frame(lagged, fe.trend_labels(fe.trend_slopes(smoothed)), stale, self.as_of)
@@ -252,7 +247,7 @@ class ForecastRun(MonthlyRun):
         fewer training months than folds remain beside the holdout.
         """
         done = all(self.ws.exists(n) for n in ("forest_cv", "holdout_predictions", "holdout_metrics"))
-        if self.reuse and done and self.models.model_exists(MODEL_NAME):
+        if self.reuse and done and self.state.has_model(MODEL_NAME):
             return self.stage("holdout_predictions", None)
         frame = self.training_frame()
         split = fc.holdout_split(frame)
@@ -261,7 +256,7 @@ class ForecastRun(MonthlyRun):
         fc.check_months(train.count(), held.count())
         cv, grid = fc.forest_cv(train, fc.predictors_of(frame))
         best = cv.bestModel
-        best.write().overwrite().save(self.models.model_path(MODEL_NAME))
+        self.state.save_model(best, MODEL_NAME)
         self._fits["model"] = best
         self.ws.write(fc.cv_table(self.spark, grid, list(cv.avgMetrics)), "forest_cv")
         pred = self.ws.write(fc.score(held, best), "holdout_predictions")
@@ -281,8 +276,8 @@ class ForecastRun(MonthlyRun):
     def model(self) -> PipelineModel:
         """The stored forest; trained by ``refit`` first when none is stored."""
         if "model" not in self._fits:
-            if self.models.model_exists(MODEL_NAME):
-                self._fits["model"] = PipelineModel.load(self.models.model_path(MODEL_NAME))
+            if self.state.has_model(MODEL_NAME):
+                self._fits["model"] = self.state.load_model(MODEL_NAME)
             else:
                 self.refit()
         return self._fits["model"]
@@ -293,24 +288,13 @@ class ForecastRun(MonthlyRun):
     def alerts(self) -> DataFrame:
         return fc.forecast_alerts(fc.forecast_long_form(self.scored()))
 
+    def forecasts(self) -> DataFrame:
+        """Actual and forecast period effect with alert levels, marked with this run's month."""
+        return self.alerts().select(F.lit(self.as_of).alias("as_of"), "month", "key", "val", "level")
+
     def forecast_archive(self) -> DataFrame:
-        """Write this run's alerts to the archive partition of ``as_of``, replacing only it."""
-        out = self.alerts().select(F.lit(self.as_of).alias("as_of"), "month", "key", "val", "level")
-        self.archive.write_partitions(out, "forecast_archive", ["as_of"])
-        return (self.archive.read("forecast_archive").where(F.col("as_of") == F.lit(self.as_of))
-                .select("as_of", "month", "key", "val", "level"))
-
-
-def backfill_forecast_archive(tables: InputTables, archive: Workspace, as_of_months,
-                              models: Workspace | None = None) -> DataFrame:
-    """Run the monthly forecast for each as-of month and archive one partition per month.
-
-    As-of-free stages (cube, APC effects) are built once in ``archive`` and
-    shared; every as-of month gets its own run folder for the rest. Months
-    run oldest first, each replacing only its own archive partition.
-    """
-    for as_of in sorted({as_month(m) for m in as_of_months}):
-        ws = Workspace(archive.spark, archive.path(f"runs/{as_of:%Y%m}"))
-        ForecastRun(tables, ws, as_of, models=models or archive, shared=archive,
-                    archive=archive).forecast_archive()
-    return archive.read("forecast_archive").select("as_of", "month", "key", "val", "level")
+        """Store the cube and the forecasts for later runs; in the archive, only the part of ``as_of`` is replaced."""
+        self.state.table("vintage_cube").write(self.vintage_cube())
+        archive = self.state.table("forecast_archive")
+        archive.write(self.forecasts(), ["as_of"], keep=True)
+        return archive.read().where(F.col("as_of") == F.lit(self.as_of))

@@ -86,10 +86,3 @@ class Workspace:
         if self.exists(name):
             return self.read(name)
         return self.write(build(), name, partition_by)
-
-    def model_path(self, name: str) -> str:
-        return self.path(f"models/{name}")
-
-    def model_exists(self, name: str) -> bool:
-        fs, jpath = self._fs(self.model_path(name) + "/metadata/_SUCCESS")
-        return bool(fs.exists(jpath))

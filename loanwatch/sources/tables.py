@@ -8,9 +8,13 @@ Parquet or JDBC scan through Catalyst's pushdown.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanwatch.functions.dates import add_months, as_month, month_from_key, months_apart
+from loanwatch.operators.indicators import HOUSING_START
 from loanwatch.schemas import INDICATORS, INPUT_SCHEMAS
 
 
@@ -37,11 +41,38 @@ class InputTables:
         return self._cache[name]
 
 
+def tables_at_close(tables: InputTables, as_of: date) -> InputTables:
+    """The tables as they stood when the month ``as_of`` was closed.
+
+    Of the snapshots, deliveries of months up to ``as_of`` that were loaded before the first day of the
+    second month after it; of the other tables, what is dated up to the end of ``as_of``. Applications and
+    their credit data are not dated by the loans' months and stay whole.
+    """
+    as_of, month = as_month(as_of), F.lit(as_month(as_of))
+    seen = {
+        "loan_snapshots": (F.col("month") <= month) & (F.col("loaded_at") < F.lit(add_months(as_of, 2)).cast("timestamp_ntz")),
+        "bureau": F.col("record_date") <= F.last_day(month),
+        "indicators": month_from_key("time") <= month,
+        "housing": F.col("line_no") <= months_apart(HOUSING_START, as_of) + 1,
+        **{name: F.col("month") <= month for name in ("exposure_history", "exposure_archive", "housing_revisions")},
+    }
+    return InputTables(tables.spark, tables.root, {name: getattr(tables, name).where(cond) for name, cond in seen.items()})
+
+
+def inputs_version(spark: SparkSession, root: str) -> str:
+    """A text that changes when any file of the input tables is added, removed or written again."""
+    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in INPUT_SCHEMAS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    marks = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))
+    return "-".join(map(str, files.agg(F.count("*"), marks).first()))
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, *, partition_column: str | None = None,
               lower_bound=None, upper_bound=None, num_partitions: int | None = None,
               properties: dict[str, str] | None = None) -> DataFrame:
     """Parallel JDBC scan of a warehouse table.
 
+    Column names come in lower case, whatever the database returns.
     With ``partition_column`` the scan is split into ``num_partitions`` range
     queries, so that a large table is not pulled through one connection.
     """
@@ -53,7 +84,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str, *, partition_column: st
                   .option("lowerBound", str(lower_bound))
                   .option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions or 8)))
-    return reader.load()
+    rows = reader.load()
+    return rows.toDF(*[c.lower() for c in rows.columns])
 
 
 def read_indicator_csv(spark: SparkSession, path: str, encoding: str = "x-windows-949") -> DataFrame:
