@@ -20,11 +20,11 @@ def in_units(amount: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """Decimal number from text with surrounding blanks; anything else is NULL.
+    """Decimal number from text with surrounding white space; anything else is NULL.
 
     Spellings that only programs use, such as ``NaN``, ``12d`` or ``0x1p3``, are also NULL.
     """
-    number = F.trim(text)
+    number = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     value = number.try_cast("double")
     return F.when(number.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
                   & (F.abs(value) < F.lit(float("inf"))), value)

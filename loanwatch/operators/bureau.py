@@ -57,7 +57,8 @@ def risk_flags() -> list:
 
 def loan_risk_enrichment(clean: DataFrame, bureau_state: DataFrame, applications: DataFrame,
                          credit_info: DataFrame, as_of: date, start: date = FIRST_BUREAU_MONTH,
-                         product: str = UNSECURED, hot_customers: dict | None = None) -> DataFrame:
+                         product: str = UNSECURED, hot_customers: dict | None = None,
+                         keep: Sequence[str] = ()) -> DataFrame:
     """Active unsecured loan-months with bureau grade (else application grade) and flags.
 
     All joins are left joins, so unmatched loans stay. Applications and
@@ -66,9 +67,10 @@ def loan_risk_enrichment(clean: DataFrame, bureau_state: DataFrame, applications
     with each other first, so that the loans are shuffled by receipt only once.
     Adaptive execution splits the join tasks of customers with very many loans; where it is off,
     ``hot_customers`` (see ``hot_keys``) names them and the tasks each is spread over.
+    Columns of ``clean`` named in ``keep`` are passed on.
     """
     loans = active_unsecured(clean, start, as_of, product).select(
-        "loan_id", "month", "customer_id", "receipt_no", "area_code", "balance")
+        "loan_id", "month", "customer_id", "receipt_no", "area_code", "balance", *keep)
     state = bureau_state.select("customer_id", "month", F.col("grade").alias("bureau_grade"),
                                 "open_loans", "days_past_due", "low_credit_amount")
     with_bureau = salted_left_join(loans, state, ["customer_id", "month"], "customer_id",
@@ -80,7 +82,7 @@ def loan_risk_enrichment(clean: DataFrame, bureau_state: DataFrame, applications
     joined = with_bureau.join(graded, "receipt_no", "left")
     return joined.select(
         "loan_id", "month", "customer_id", "area_code", "balance",
-        F.coalesce("bureau_grade", "application_grade").alias("grade"), *risk_flags())
+        F.coalesce("bureau_grade", "application_grade").alias("grade"), *risk_flags(), *keep)
 
 
 def risk_exposure(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -21,7 +21,9 @@ from loanwatch.operators import forecast as fc
 from loanwatch.operators import history as hi
 from loanwatch.operators import monitoring as mon
 from loanwatch.operators import paths
+from loanwatch.operators import risk
 from loanwatch.operators import rollrates as rr
+from loanwatch.operators import screening
 from loanwatch.operators import snapshots as sn
 from loanwatch.operators import trends
 from loanwatch.operators import vintage as vc
@@ -157,6 +159,22 @@ def portfolio_monitoring_report(spark: SparkSession, warehouse_dir: str, as_of:
     return _run(spark, warehouse_dir, "report", as_of, keep_clean=True).monitoring_report()
 
 
+def risk_flag_outcomes(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    t = _tables(spark, warehouse_dir)
+    return risk.risk_flag_outcomes(t.loan_snapshots, t.bureau, t.applications, t.credit_info, as_of)
+
+
+def carry_bureau_state_forward(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF, max_age: int = 2) -> DataFrame:
+    return risk.carry_bureau_state_forward(_clean(spark, warehouse_dir), _tables(spark, warehouse_dir).bureau, as_of, max_age)
+
+
+def distinct_borrowers_by_risk_group(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF,
+                                     spans: Sequence[tuple[date, date]] | None = None) -> DataFrame:
+    """Store one summary per month and risk group and answer the spans, by default all that end at ``as_of``, from them."""
+    summaries = Workspace.fresh(spark, "borrowers").write(risk.borrower_summaries(_enriched(spark, warehouse_dir, as_of)), "summaries")
+    return risk.distinct_borrowers(summaries, spans or [(m, as_of) for m in vc.as_of_range(bu.FIRST_BUREAU_MONTH, as_of)])
+
+
 # -- external series -----------------------------------------------------------------
 
 def macro_indicator_series(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -292,6 +310,12 @@ def monthly_forecast_run(spark: SparkSession, warehouse_dir: str, as_of: date =
     return _shared(spark, warehouse_dir, as_of).forecast_archive()
 
 
+def forecast_candidate_screen(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Correlations of all series with the period effect, to choose predictors by."""
+    run = _shared(spark, warehouse_dir, as_of)
+    return screening.forecast_candidates(run.tables.indicators, run.training_series(), as_of)
+
+
 # -- many segments, restarts and backfills ---------------------------------------------
 
 def trend_labels_by_segment(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
