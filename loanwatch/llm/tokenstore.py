@@ -9,8 +9,10 @@ a fingerprint of its key, so that keys that are not in the store are told apart.
 from __future__ import annotations
 
 import io
+import json
 import os
 import re
+import sys
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -18,6 +20,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,9 +32,19 @@ from loanwatch.llm.terms import mix
 from loanwatch.session import checkpoint_root, ship_package_code
 
 END_ID = 2
-_CACHED = 500_000  # distinct pieces of text whose ids a task remembers
+_REMEMBERED = 600_000  # distinct pieces of text since whose last use a worker forgets those not used again
 _UNSURE = re.compile(r"\s (?:\s|\Z)")
-_KEYS_PER_INDEX = 1 << 20
+#: How byte-level tokenizers cut texts before they merge bytes: contractions, letters, digits, other marks, white space.
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Characters whose class is the same in every version of Unicode in use.
+_PLAIN = re.compile("[\0-\u017F]*")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The visible character by which byte-level vocabularies write each byte."""
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in own]
+    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 class Encoder:
@@ -39,7 +53,7 @@ class Encoder:
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already keep all cores busy
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -47,37 +61,80 @@ class Encoder:
         self.type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         #: Ids that begin with a space, which byte-level vocabularies write as this letter.
         self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
+        #: The same vocabulary for words that are cut and written in its letters already, one a line.
+        self.by_line = Tokenizer.from_str(tokenizer_json)
+        self.by_line.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
+        self.letters = {b: c for b, c in _byte_letters().items() if b != 10}
+        cuts = json.loads(tokenizer_json).get("pre_tokenizer") or {}
+        self.cuts_words = cuts.get("type") == "ByteLevel" and cuts.get("use_regex", True) and not cuts.get("add_prefix_space")
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of new pieces: encoded as one text, and cut where an id begins with a space."""
-        spaced = [" " + p for p in pieces]
-        joined = self._encode(["".join(spaced)])[0]
-        cuts = np.flatnonzero(self.begins[np.frombuffer(joined, self.type)]) * self.type.itemsize
-        if len(cuts) == len(pieces):
-            ends = [*cuts[1:].tolist(), len(joined)]
-            self.known.update(zip(pieces, [joined[a:b] for a, b in zip(cuts.tolist(), ends)]))
-        else:
-            self.known.update(zip(pieces, self._encode(spaced)))
+    def _words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of single words. Those after a space are encoded as one text, and cut where an id begins with a space."""
+        spaced = [w for w in words if w[0] == " " and "\n" not in w]
+        others = list(words.difference(spaced))
+        found = dict(zip(others, self._encode(others)))
+        if spaced:
+            text = "\n".join(spaced).encode().decode("latin-1").translate(self.letters)
+            ids = np.array(self.by_line.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.type)
+            data, starts = ids.tobytes(), (np.flatnonzero(self.begins[ids]) * ids.itemsize).tolist()
+            found.update(zip(spaced, [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]))
+        return found
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of new pieces, each with the space before it."""
+        again = pieces & self.before.keys()
+        self.known.update((p, self.before[p]) for p in again)
+        new = pieces - again
+        plain = [p for p in new if self.cuts_words and _PLAIN.fullmatch(p)]
+        cut = [[" " + p] if p.isalpha() else _WORDS.findall(" " + p) for p in plain]
+        ids = self._words({w for ws in cut for w in ws})
+        self.known.update((p, b"".join([ids[w] for w in ws])) for p, ws in zip(plain, cut))
+        rest = list(new.difference(plain))
+        self.known.update(zip(rest, self._encode([" " + p for p in rest])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [bool(_UNSURE.search(t)) or any(s in t for s in self.special) for t in texts]
-        pieces = [[t] if w else t.split(" ") for t, w in zip(texts, whole)]
-        if len(self.known) > _CACHED:
-            self.known.clear()
-        if "" not in self.known:
-            self.known[""] = self._encode([" "])[0]
-        new = {p for ps in pieces for p in ps[1:]}.difference(self.known)
+        unsure = [bool(_UNSURE.search(t)) or any(s in t for s in self.special) for t in texts]
+        alone = iter(self._encode([t for t, u in zip(texts, unsure) if u]))
+        cut = iter(self._by_pieces([t for t, u in zip(texts, unsure) if not u]))
+        return [next(alone) if u else next(cut) for u in unsure]
+
+    def _by_pieces(self, texts: list[str]) -> list[bytes]:
+        """Look up each distinct piece once and lay their ids out in the order of the texts."""
+        pieces = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        coded, bounds = pieces.values.dictionary_encode(), pieces.offsets.to_numpy()
+        distinct, place = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        if len(self.known) > _REMEMBERED:
+            self.known, self.before = {}, self.known
+        new = set(distinct).difference(self.known)
         if new:
-            self._learn(list(new))
-        ids = self.known.__getitem__
-        return [first + b"".join(map(ids, ps[1:])) for first, ps in zip(self._encode([ps[0] for ps in pieces]), pieces)]
+            self._learn(new)
+        place[bounds[:-1]] = len(distinct) + np.arange(len(texts))  # no space before the first piece of a text
+        ids = [*map(self.known.__getitem__, distinct), *self._encode([t.partition(" ")[0] for t in texts])]
+        held, size = np.frombuffer(b"".join(ids), self.type), np.fromiter(map(len, ids), np.int64, len(ids)) // self.type.itemsize
+        n = size[place]
+        ends = np.r_[0, np.cumsum(n)]
+        order = np.arange(ends[-1]) + np.repeat((np.cumsum(size) - size)[place] - ends[:-1], n)
+        data, cuts = held[order].tobytes(), (ends[bounds] * self.type.itemsize).tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def encoder_of(tokenizer_json: str) -> Encoder:
+    """This worker's encoder, which later tasks use again with all it remembers.
+
+    It is kept among the interpreter's modules, since the code of a task is loaded anew each time.
+    """
+    name = f"encoder-{zlib.crc32(tokenizer_json.encode()):08x}"
+    if name not in sys.modules:
+        sys.modules[name] = Encoder(tokenizer_json)
+    return sys.modules[name]
 
 
-def _runs(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
+def _runs(texts: pa.Array, size: int = 1 << 23) -> Iterator[list[str]]:
     """The texts in runs of about ``size`` characters; null is empty."""
     run, total = [], 0
     for text in texts:
@@ -150,7 +207,7 @@ def write_store(docs: DataFrame, root: str, tokenizer_json: str, end_id: int = E
     ship_package_code()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, rows = Encoder(tokenizer_json), TaskContext.get().partitionId(), []
+        encoder, shard, rows = encoder_of(tokenizer_json), TaskContext.get().partitionId(), []
         end = np.array([end_id], encoder.type).tobytes()
 
         def payload() -> Iterator[bytes]:
