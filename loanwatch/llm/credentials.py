@@ -2,18 +2,22 @@
 
 The labelled credentials of each kind go into a prefix tree of character classes. States whose
 outgoing and ending frequencies do not differ significantly are merged, which gives a small
-probabilistic automaton of the format. Every other long run of credential characters is then
-scored by how likely an automaton is to write it.
+probabilistic automaton of the format. Every other run of credential characters that is as long as
+the shortest of them is then scored by how likely an automaton is to write it. Ordinary runs of the
+texts give an automaton of their own, so that common words are not taken for short secrets.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterator
+from functools import cache, lru_cache, reduce
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanwatch.llm.common import saved, table
@@ -23,29 +27,42 @@ from loanwatch.session import ship_package_code
 SAMPLE = 300
 KINDS = ("assign", "access", "hex", "learned")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
-_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_ACCESS = re.compile(r"AKIA[A-Z0-9]+")
-_HEX = re.compile(r"[0-9a-f]+")
+_ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
+_HEX = re.compile(r"[0-9a-f]{24,}")
 _SPAN = "array<struct<kind: string, start: long, end: long, secret: string>>"
 
 
-def known_secrets(text: str) -> tuple[list[tuple], list[tuple]]:
-    """Spans of the known kinds, and the other runs of credential characters with letters and digits."""
+def known_secrets(text: str) -> list[tuple]:
+    """Spans (kind, start, end, secret) of the known kinds."""
     spans = [("assign", m.start(), m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
-    runs = []
-    for run in _RUN.finditer(text):  # both patterns match only inside such a run
-        for kind, pattern, least in (("access", _ACCESS, 20), ("hex", _HEX, 24)):
-            if len(run[0]) >= least:
-                spans += [(kind, run.start() + m.start(), run.start() + m.end(), m[0]) for m in pattern.finditer(run[0]) if len(m[0]) >= least]
-        if re.search("[0-9]", run[0]) and re.search("[A-Za-z]", run[0]):
-            runs.append(("learned", run.start(), run.end(), run[0]))
-    spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-    return spans, [r for r in runs if not any(s[1] < r[2] and r[1] < s[2] for s in spans)]
+    for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
+        spans += [(kind, m.start(), m.end(), m[0]) for m in pattern.finditer(text)]
+    return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
+
+
+def other_runs(text: str, spans: list[tuple], least: int) -> Iterator[re.Match]:
+    """Runs of at least ``least`` credential characters that touch none of ``spans``."""
+    taken = iter(sorted((s[1], s[2]) for s in spans))
+    start, end = next(taken, (len(text) + 1,) * 2)
+    for run in _runs_of(least).finditer(text):
+        while end <= run.start():
+            start, end = next(taken, (len(text) + 1,) * 2)
+        if run.end() <= start:
+            yield run
+
+
+@cache
+def _runs_of(least: int) -> re.Pattern:
+    return re.compile(f"[A-Za-z0-9+/_=-]{{{least},}}")
+
+
+#: Character classes: digit, a to f, other lower case, upper case, the rest.
+_CLASSES = {i: "d" if chr(i).isdigit() else "h" if chr(i) in "abcdef" else "l" if chr(i).islower() else "u" if chr(i).isupper() else "-"
+            for i in range(128)}
 
 
 def _symbols(secret: str) -> str:
-    """Character classes: digit, a to f, other lower case, upper case, the rest."""
-    return "".join("d" if c.isdigit() else "h" if c in "abcdef" else "l" if c.islower() else "u" if c.isupper() else "-" for c in secret)
+    return secret.translate(_CLASSES)
 
 
 class Automaton:
@@ -54,7 +71,7 @@ class Automaton:
     def __init__(self, secrets: list[str], alpha: float = 0.05):
         self.total, self.final, self.next, self.times = [0], [0], [{}], [{}]
         self.bound = math.sqrt(0.5 * math.log(2 / alpha))
-        for s in map(_symbols, sorted(secrets)):
+        for s in sorted(map(_symbols, secrets)):
             q = 0
             for c in s:
                 self.total[q] += 1
@@ -116,7 +133,10 @@ class Automaton:
 
     def score(self, secret: str) -> float:
         """Mean log-likelihood of the secret's character classes and its end."""
-        q, total, s = 0, 0.0, _symbols(secret)
+        return self.likelihood(_symbols(secret))
+
+    def likelihood(self, s: str) -> float:
+        q, total = 0, 0.0
         for c in s:
             if c not in self.next[q]:
                 return -math.inf
@@ -125,39 +145,55 @@ class Automaton:
         return (total + math.log(max(self.final[q], 0.01) / self.total[q])) / (len(s) + 1)
 
 
+def _labelled(docs: DataFrame, sample: int) -> DataFrame:
+    """Up to ``sample`` known secrets of each kind, and as many ``other`` runs, one from a text; picked by hash."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = []
+            for text in b.column("text").to_pylist():
+                spans = known_secrets(text or "")
+                found += [(s[0], s[3]) for s in spans]
+                runs = (r[0] for r in other_runs(text or "", spans, 6))
+                found += [("other", r) for r in islice(runs, zlib.crc32((text or "")[:99].encode("utf-8", "replace")) % 20, None, 1 << 30)]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], ["kind", "secret"])
+
+    found = saved(docs.select("text").mapInArrow(scan, "kind string, secret string").distinct())
+    picked = [found.where(F.col("kind") == kind).orderBy(F.xxhash64("secret"), "secret").limit(sample) for kind in (*KINDS[:3], "other")]
+    return reduce(DataFrame.union, picked)
+
+
 def secrets(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``doc_id``, ``known`` and ``learned`` spans (kind, start, end in code points, secret) of every row.
 
-    Null texts count as empty; repeated rows give a row each, other columns are ignored, and without
-    known secrets there is nothing to learn from and ``learned`` is empty.
+    Null texts count as empty; repeated rows give a row each, other columns are ignored, an empty table gives
+    an empty result, and without known secrets there is nothing to learn from and ``learned`` is empty.
     """
     ship_package_code()
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("secret", pa.string())]))
-        for b in batches:
-            found = [known_secrets(t.as_py() or "") for t in b.column("text")]
-            sides = [pa.array([[dict(zip(("kind", "start", "end", "secret"), s)) for s in f[i]] for f in found], kind) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), *sides], ["doc_id", "known", "others"])
-
-    found = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, f"doc_id long, known {_SPAN}, others {_SPAN}"))
-    labelled = found.select(F.explode("known").alias("s")).select("s.kind", "s.secret").distinct()
-    some = labelled.withColumn("k", F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("secret"), "secret"))).where(F.col("k") <= sample)
     by_kind: dict[str, list[str]] = {}
-    for r in some.collect():  # bounded by the sample
+    for r in _labelled(docs, sample).collect():  # bounded by the sample
         by_kind.setdefault(r.kind, []).append(r.secret)
+    ordinary = Automaton(by_kind.pop("other", [""]))
     formats = [Automaton(v) for _, v in sorted(by_kind.items())]
+    least = min((len(s) for v in by_kind.values() for s in v), default=0)
 
-    @F.pandas_udf("boolean")
-    def likely(candidates):
-        return candidates.map(lambda s: any(a.score(s) >= a.least for a in formats)).astype(bool)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(1 << 16)
+        def likely(symbols: str) -> bool:
+            best = max((a.likelihood(symbols) for a in formats if a.likelihood(symbols) >= a.least), default=-math.inf)
+            return best > ordinary.likelihood(symbols)
 
-    other = found.where(F.size("others") > 0).select(F.col("doc_id"), F.explode(F.array_distinct("others.secret")).alias("secret"))
-    good = other.select("secret").distinct().where(likely("secret"))
-    learned = other.join(good, "secret").groupBy("doc_id").agg(F.collect_set("secret").alias("good"))
-    return found.join(learned.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").select(
-        "doc_id", "known", F.when(F.col("good").isNull(), F.array().cast(_SPAN)).otherwise(
-            F.filter("others", lambda s: F.array_contains("good", s.secret))).alias("learned"))
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("secret", pa.string())]))
+        for b in batches:
+            sides = [], []
+            for text in b.column("text").to_pylist():
+                known = known_secrets(text or "")
+                runs = other_runs(text or "", known, least) if formats else ()
+                learned = [("learned", r.start(), r.end(), r[0]) for r in runs if likely(_symbols(r[0]))]
+                for side, spans in zip(sides, (known, learned)):
+                    side.append([dict(zip(("kind", "start", "end", "secret"), s)) for s in spans])
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), *[pa.array(s, kind) for s in sides]], ["doc_id", "known", "learned"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, f"doc_id long, known {_SPAN}, learned {_SPAN}")
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
