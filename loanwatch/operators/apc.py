@@ -102,6 +102,10 @@ class Levels:
             d_by_cohort=np.array([self.totals["C"][c][0] for c in cohorts]))
 
 
+class NoReferencePeriod(ValueError):
+    """The month that effects are stated relative to has no events or no cells."""
+
+
 # -- single-portfolio fit ------------------------------------------------------------
 
 class ApcFit:
@@ -110,7 +114,8 @@ class ApcFit:
     The cells are the aggregated cube: at most one row per age and period
     (a few tens of thousands at any data volume), so they are brought to the
     driver once and fitted there by IRLS with step halving, which also copes
-    with sparse tables whose maximum is not finite in some direction.
+    with sparse tables whose maximum is not finite in some direction. Effects
+    that the cells do not determine are NULL, as in the fits by segment.
     """
 
     def __init__(self, cells: DataFrame, reference_period: date = REFERENCE_PERIOD,
@@ -121,7 +126,7 @@ class ApcFit:
         pdf = cells.select("month", "cohort", "A", "P", "C", "D", "Y").toPandas()
         self.levels = _pandas_levels(pdf)
         if self.p0 not in set(self.levels.kept("P").tolist()):
-            raise ValueError(f"reference period {reference_period} has no events or no cells")
+            raise NoReferencePeriod(f"reference period {reference_period} has no events or no cells")
         kept = pdf[pdf["A"].isin(self.levels.kept("A")) & pdf["P"].isin(self.levels.kept("P"))
                    & pdf["C"].isin(self.levels.kept("C"))].reset_index(drop=True)
         self.design = _pandas_levels(kept).design()
@@ -131,7 +136,8 @@ class ApcFit:
         self.d = kept["D"].to_numpy(float)
         self.y = kept["Y"].to_numpy(float)
         with am.single_blas_thread():
-            self.b, self.cov, mu = am.poisson_fit(cols, self.d, self.y, self.design.n_cols)
+            self.b, self.cov, mu = am.poisson_fit(cols, self.d, self.y, self.design.n_cols, ridge=RIDGE)
+            self.rank = am.design_rank(cols, self.design.n_cols)
         self.kept = kept.assign(mu=mu)
         self.fitted = self.spark.createDataFrame(
             [(r.month, r.cohort, int(r.A), int(r.P), int(r.C), int(r.D), int(r.Y), float(r.mu))
@@ -144,8 +150,7 @@ class ApcFit:
             return am.effects(self.design, self.b, self.cov, self.p0, parm, self.scale)
 
     def _rows(self, kind: str, est) -> list:
-        levels, value, lo, up = est
-        by_level = {int(k): (v, lw, u) for k, v, lw, u in zip(levels, value, lo, up)}
+        by_level = _determined(*est)
         return [(int(k), *[_f(x) for x in by_level.get(int(k), (None, None, None))])
                 for k in sorted(self.levels.totals[kind])]
 
@@ -194,7 +199,7 @@ class ApcFit:
                 b, mu, rank = am.poisson_fit_dense(x, self.d, self.y)
             ratio = float(np.exp(b[na])) if name == "age_drift" else None
             rows.append((name, n, int(n - rank), am.poisson_deviance(self.d, mu), ratio))
-        rows.append(("age_period_cohort", n, n - self.design.n_cols,
+        rows.append(("age_period_cohort", n, n - self.rank,
                      am.poisson_deviance(self.d, self.kept["mu"].to_numpy()), float(np.exp(self.drift()))))
         return self.spark.createDataFrame(
             rows, "model string, n_cells bigint, df int, deviance double, drift_ratio double")
@@ -217,6 +222,15 @@ def _pandas_levels(pdf: pd.DataFrame) -> Levels:
 
 #: Standard error of a log effect beyond which the data do not determine it: no finite maximum, or aliased levels.
 UNDETERMINED = 100.0
+#: Damping of the fit's steps, without which undetermined directions would not let it end.
+RIDGE = 1e-10
+
+
+def _determined(levels, estimates, lows, ups) -> dict:
+    """Estimate and bounds of each level that the cells determine."""
+    with np.errstate(all="ignore"):
+        sure = np.log(ups) - np.log(estimates) < am.Z95 * UNDETERMINED
+    return {int(k): (e, lw, u) for k, e, lw, u, ok in zip(levels, estimates, lows, ups, sure) if ok}
 
 
 def _segment_effects(pdf: pd.DataFrame, p0: int, parm: str, scale: float) -> pd.DataFrame:
@@ -234,16 +248,13 @@ def _segment_effects(pdf: pd.DataFrame, p0: int, parm: str, scale: float) -> pd.
            (("A", design.ages), ("P", design.periods), ("C", design.cohorts))]
     cols = design.columns(*pos)
     with am.single_blas_thread():
-        b, cov, _ = am.poisson_fit(cols, kept["D"].to_numpy(float), kept["Y"].to_numpy(float), design.n_cols, ridge=1e-10)
+        b, cov, _ = am.poisson_fit(cols, kept["D"].to_numpy(float), kept["Y"].to_numpy(float), design.n_cols, ridge=RIDGE)
         eff = am.effects(design, b, cov, p0, parm, scale)
     months = dict(zip(pdf["P"], pdf["month"]))
     cohorts = dict(zip(pdf["C"], pdf["cohort"]))
     out = []
     for effect, kind, dates in (("age", "A", None), ("period", "P", months), ("cohort", "C", cohorts)):
-        levels_, est, lo, up = eff[effect]
-        with np.errstate(all="ignore"):
-            sure = np.log(up) - np.log(est) < am.Z95 * UNDETERMINED
-        fitted = {int(k): (e, lw, u) for k, e, lw, u, ok in zip(levels_, est, lo, up, sure) if ok}
+        fitted = _determined(*eff[effect])
         for k in sorted(levels.totals[kind]):
             e, lw, u = fitted.get(k, (None, None, None))
             out.append((effect, k, None if dates is None else dates[k], _f(e), _f(lw), _f(u)))

@@ -187,6 +187,12 @@ def normal_equations(cols: np.ndarray, w: np.ndarray, z: np.ndarray, k: int):
     return xtwx, xtwz
 
 
+def design_rank(cols: np.ndarray, k: int) -> int:
+    """Rank of the indicator design, below ``k`` where cells do not tie all levels together."""
+    ones = np.ones(len(cols))
+    return int(np.linalg.matrix_rank(normal_equations(cols, ones, ones, k)[0], hermitian=True)) if k else 0
+
+
 def poisson_deviance(d: np.ndarray, mu: np.ndarray) -> float:
     """``2 * sum(D log(D / mu) - (D - mu))`` with ``D log(D / mu) = 0`` when ``D = 0``."""
     with np.errstate(divide="ignore", invalid="ignore"):

@@ -26,6 +26,7 @@ from loanwatch.operators import rollrates as rr
 from loanwatch.operators import screening
 from loanwatch.operators import snapshots as sn
 from loanwatch.operators import trends
+from loanwatch.operators import turning
 from loanwatch.operators import vintage as vc
 from loanwatch.plans import closes
 from loanwatch.plans import segments as seg
@@ -227,6 +228,17 @@ def apc_period_with_drift(spark: SparkSession, warehouse_dir: str, as_of: date =
     return _shared(spark, warehouse_dir, as_of).apc_period_with_drift()
 
 
+def delinquency_turning_points(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Stretches of the portfolio's period effect (``ALL``) and of each sales area's delinquency rate."""
+    rates = delinquency_rates_by_segment(spark, warehouse_dir).select(
+        F.col("area_code").alias("series"), "month", F.col("dq_rate_n").alias("value"))
+    try:
+        effect = _shared(spark, warehouse_dir, as_of).apc_period()
+    except apc.NoReferencePeriod:
+        return turning.turning_points(rates)
+    return turning.turning_points(rates.unionByName(effect.select(F.lit("ALL").alias("series"), "month", F.col("prr").alias("value"))))
+
+
 def apc_fit_summary(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     return _shared(spark, warehouse_dir, as_of).apc_summary()
 

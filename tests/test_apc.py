@@ -121,3 +121,24 @@ def test_undetermined_area_effects_are_null():
         got = apc._segment_effects(cells, 2, "ACP", 100.0)
         period = got[(got.effect == "period") & (got.idx != 2)].estimate
         assert period.notna().all() if known else period.isna().all()
+
+
+def test_single_and_area_fits_agree_where_cells_leave_effects_open(spark):
+    # made-up cells in two blocks that share no age, period or cohort
+    rows = [("X", date(2000, p, 1), date(1999, 12 - (a + p) % 12, 1), a, p, p - a, 5 + (a * p) % 7, 100)
+            for a in range(3, 9) for p in range(1, 13) if (a < 6 and p < 5) or (a >= 6 and p >= 11)]
+    cells = spark.createDataFrame(rows, "area_code string, month date, cohort date, A int, P int, C int, D bigint, Y bigint")
+    single = apc.ApcFit(cells.drop("area_code"), reference_period=REF, first_period=FIRST)
+    alone = {(r.effect, r.idx): r.estimate for r in single.effects().collect()}
+    area = {(r.effect, r.idx): r.estimate for r in apc.apc_by_segment(cells, reference_period=REF, first_period=FIRST).collect()}
+    assert alone.keys() == area.keys() and None in alone.values()
+    assert all(v == (None if area[k] is None else pytest.approx(area[k], rel=1e-9)) for k, v in alone.items())
+    (full,) = single.summary().where("model = 'age_period_cohort'").collect()
+    assert full.df == full.n_cells - np.linalg.matrix_rank(_dense(single)) > full.n_cells - single.design.n_cols
+
+
+def _dense(fit):
+    x = np.zeros((len(fit.d), fit.design.n_cols))
+    for row, cols in enumerate(fit.design.columns(*fit.pos)):
+        x[row, cols[cols >= 0]] = 1
+    return x
