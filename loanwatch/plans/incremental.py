@@ -1,10 +1,10 @@
 """Incremental maintenance of the stored vintage cube from newly loaded rows.
 
 ``merge_new_rows`` applies a set of newly loaded snapshot rows to a workspace
-holding ``current_snapshots`` and ``stream_cube`` (the same tables the
-streaming job keeps): only the months the rows touch are recomputed, a cell
-that loses all its rows disappears, and rerunning with the same rows changes
-nothing. A merge log records the latest ``loaded_at`` merged.
+that holds the same tables as the streaming job: only the cells the rows touch
+change, a cell that loses all its rows disappears, and rerunning with the same rows
+changes nothing. A merge log records the latest ``loaded_at`` merged; rows up to it
+are skipped.
 """
 
 from __future__ import annotations
@@ -27,11 +27,11 @@ def merged_through(ws: Workspace):
 
 def merge_new_rows(ws: Workspace, rows: DataFrame) -> DataFrame:
     """Upsert the cells touched by ``rows`` into the stored cube and return the cube."""
-    rows = rows.checkpoint()
-    top = rows.agg(F.max("loaded_at").alias("merged_through")).first()[0]
-    merger = SnapshotMerger(ws)
+    done = merged_through(ws)
+    if done is not None:
+        rows = rows.where(F.col("loaded_at") > F.lit(done).cast("timestamp_ntz"))
+    merger, top = SnapshotMerger(ws), rows.agg(F.max("loaded_at")).first()[0]
     if top is not None:
         merger(rows, 0)
-        log = ws.spark.createDataFrame([(top,)], "merged_through timestamp_ntz")
-        ws.append(log, MERGE_LOG)
+        ws.append(ws.spark.createDataFrame([(top,)], "merged_through timestamp_ntz"), MERGE_LOG)
     return merger.cube()

@@ -8,7 +8,9 @@ from loanwatch.operators import vintage as vc
 from loanwatch.plans.incremental import merge_new_rows
 from loanwatch.schemas import LOAN_SNAPSHOTS
 from loanwatch.sources.stage import Workspace
+from loanwatch.sources.versions import VersionedTable
 from loanwatch.streaming import snapshots as st
+from loanwatch.streaming.folded import FoldedTable
 
 from helpers import same_rows
 
@@ -61,32 +63,46 @@ class _Stopped(Exception):
     pass
 
 
-@pytest.mark.parametrize("writes", [1, 2, 3, 4])
+@pytest.mark.parametrize("writes", range(1, 10))
 def test_replay_after_a_stop_between_writes(spark, monkeypatch, writes):
-    ws = Workspace.fresh(spark, "replay-test")
-    merger = st.SnapshotMerger(ws)
+    """The batch stops after so many commits, or before the next one with its data written."""
+    merger = st.SnapshotMerger(Workspace.fresh(spark, "replay-test"), fan=2)
     batches = [spark.createDataFrame(b, LOAN_SNAPSHOTS) for b in DELIVERIES]
     merger(batches[0], 0)
-    left = [writes]
-
-    def stopping(write):
-        def stop_after(*args, **kw):
-            done = write(*args, **kw)
-            left[0] -= 1
-            if left[0] == 0:
-                raise _Stopped
-            return done
-        return stop_after
+    left, commit = [writes], VersionedTable.add
+
+    def stop_around(self, *args):
+        left[0] -= 1
+        if left[0] == 0:
+            raise _Stopped
+        done = commit(self, *args)
+        left[0] -= 1
+        if left[0] == 0:
+            raise _Stopped
+        return done
 
     with monkeypatch.context() as m:
-        m.setattr(ws, "write", stopping(ws.write))
-        m.setattr(ws, "write_partitions", stopping(ws.write_partitions))
+        m.setattr(VersionedTable, "add", stop_around)
         with pytest.raises(_Stopped):
             merger(batches[1], 1)
     merger(batches[1], 1)
     merger(batches[2], 2)
-    expected = vc.vintage_cube(vc.vintage_scope(sn.clean_loan_snapshots(_all_rows(spark))))
-    same_rows(merger.cube().collect(), expected.select(*vc.CUBE_COLUMNS).collect())
+    clean = sn.clean_loan_snapshots(_all_rows(spark))
+    same_rows(merger.snapshots().collect(), clean.collect())
+    same_rows(merger.cube().collect(), vc.vintage_cube(vc.vintage_scope(clean)).select(*vc.CUBE_COLUMNS).collect())
+
+
+def test_many_small_batches_leave_few_files(spark):
+    held = FoldedTable(VersionedTable(spark, Workspace.fresh(spark, "fold-test").path("t")), sn.clean_loan_snapshots, fan=3)
+    rows = _all_rows(spark)
+    for i in range(20):
+        held.add(rows.where(rows.loan_id == i % 4 + 1).coalesce(1), str(i))
+        assert len(held.table.commit()["parts"]) <= 2 * 3  # at most two of each level
+    same_rows(held.read().collect(), sn.clean_loan_snapshots(rows).collect())
+    held.fold(everything=True)
+    held.fold(everything=True)
+    assert len(held.table.commit()["parts"]) == 1
+    same_rows(held.changes().collect(), sn.clean_loan_snapshots(rows).collect())
 
 
 def test_incremental_merge_is_idempotent(spark):
