@@ -1,4 +1,4 @@
-"""Incremental maintenance of the stored vintage cube from newly loaded rows.
+"""What arrives between runs: newly loaded snapshot rows for the stored cube, and the indicator feed.
 
 ``merge_new_rows`` applies a set of newly loaded snapshot rows to a workspace
 that holds the same tables as the streaming job: only the cells the rows touch
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanwatch.sources.stage import Workspace
+from loanwatch.sources.tables import read_indicator_feed
 from loanwatch.streaming.snapshots import SnapshotMerger
 
 MERGE_LOG = "merge_log"
@@ -35,3 +36,10 @@ def merge_new_rows(ws: Workspace, rows: DataFrame) -> DataFrame:
         merger(rows, 0)
         ws.append(ws.spark.createDataFrame([(top,)], "merged_through timestamp_ntz"), MERGE_LOG)
     return merger.cube()
+
+
+def import_indicator_feed(ws: Workspace, path: str) -> DataFrame:
+    """Read a delivered indicator feed; store its damaged lines, with the reason, as ``feed_quarantine``."""
+    rows = ws.write(read_indicator_feed(ws.spark, path), "indicator_feed")
+    ws.write(rows.where("reason is not null").select("line", "reason"), "feed_quarantine")
+    return rows.drop("line")

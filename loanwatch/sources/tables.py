@@ -100,6 +100,26 @@ def read_indicator_csv(spark: SparkSession, path: str, encoding: str = "x-window
             .option("encoding", encoding).csv(path))
 
 
+def read_indicator_feed(spark: SparkSession, path: str, encoding: str = "x-windows-949") -> DataFrame:
+    """Every data line of the delivered feed: its ``line``, the feed's columns as text, and ``reason``.
+
+    ``reason`` is ``fields`` where a line does not have one field for each column, which leaves the columns
+    NULL, else ``time`` where the month is not ``yyyymm``, else NULL. Values are kept as written: spaces,
+    separators, and the difference between a missing (``,,``) and an empty (``""``) text.
+    """
+    if encoding.lower() not in ("utf-8", "utf8"):
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    broken, names = "_broken", INDICATORS.names
+    one_field = {"encoding": encoding, "sep": "\1", "quote": ""}  # the text reader knows no encodings
+    lines = spark.read.schema("line string").options(**one_field).csv(path).select(F.regexp_replace("line", "\r$", "").alias("line"))
+    schema = ", ".join([*(f"`{n}` string" for n in names), f"`{broken}` string"])
+    options = {"columnNameOfCorruptRecord": broken, "nullValue": "\0", "emptyValue": "", "escape": '"', "maxCharsPerColumn": "-1"}
+    read = lines.where(F.col("line") != ",".join(names)).withColumn("row", F.from_csv("line", F.lit(schema), options))
+    whole = F.col(f"row.{broken}").isNull()
+    reason = F.when(~whole, "fields").when(~F.coalesce(F.col("row.time"), F.lit("")).rlike("^[0-9]{4}(0[1-9]|1[0-2])$"), "time")
+    return read.select("line", *[F.when(whole, F.col(f"row.{n}")).alias(n) for n in names], reason.alias("reason"))
+
+
 def read_series_text(spark: SparkSession, path: str) -> DataFrame:
     """Read an undated text series, one value per line.
 

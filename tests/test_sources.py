@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -49,3 +50,21 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 1024 ** 4)
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
     assert scale_conf(10)["spark.sql.shuffle.partitions"] == "8"
+
+
+def test_feed_import_sets_damaged_lines_aside(spark):
+    from loanwatch.plans.incremental import import_indicator_feed
+    from loanwatch.schemas import INDICATORS
+    ws = Workspace.fresh(spark, "feed-test")
+    good = [(["202001", "물가, \"기대\"", "FMB", " n ", "", None, "1,234.5 "], '202001,"물가, ""기대""",FMB, n ,"",,"1,234.5 "'),
+            (["202002", "뷁 확장", "K", None, None, None, None], "202002,뷁 확장,K,,,,")]
+    bad = [("202003,s,K,n,n,", "fields"), ("202004,s,K,n,n,,1,2", "fields"), ("20205,s,K,n,n,,1", "time"), ("202013,s,K,n,n,,1", "time"), (",s,K,n,n,,1", "time")]
+    lines = [",".join(INDICATORS.names), good[0][1], *[b for b, _ in bad], good[1][1], good[1][1]]
+    folder = Path(ws.root.removeprefix("file:"))
+    folder.mkdir(parents=True)
+    (folder / "feed.csv").write_bytes(("\n".join(lines) + "\n").encode("cp949"))
+    got = import_indicator_feed(ws, ws.path("feed.csv")).collect()
+    assert [list(r)[:7] for r in got if r.reason is None] == [good[0][0], good[1][0], good[1][0]]
+    assert [r.reason for r in got if r.reason] == [reason for _, reason in bad]
+    assert all(list(r)[:7] == [None] * 7 for r in got if r.reason == "fields") and got[3].time == "20205"
+    assert sorted(map(tuple, ws.read("feed_quarantine").collect())) == sorted(bad)
