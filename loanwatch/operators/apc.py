@@ -18,11 +18,13 @@ with ``applyInPandas`` and the same code, so segments never share parameters.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass, field
 from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, StringType,
@@ -138,6 +140,7 @@ class ApcFit:
         with am.single_blas_thread():
             self.b, self.cov, mu = am.poisson_fit(cols, self.d, self.y, self.design.n_cols, ridge=RIDGE)
             self.rank = am.design_rank(cols, self.design.n_cols)
+        self.clustered_cov = None
         self.kept = kept.assign(mu=mu)
         self.fitted = self.spark.createDataFrame(
             [(r.month, r.cohort, int(r.A), int(r.P), int(r.C), int(r.D), int(r.Y), float(r.mu))
@@ -147,7 +150,57 @@ class ApcFit:
 
     def _table(self, parm: str) -> dict:
         with am.single_blas_thread():
-            return am.effects(self.design, self.b, self.cov, self.p0, parm, self.scale)
+            out = am.effects(self.design, self.b, self.cov, self.p0, parm, self.scale)
+            if self.clustered_cov is None:
+                return out
+            wide = am.effects(self.design, self.b, self.clustered_cov, self.p0, parm, self.scale)
+        for effect in ("age", "period", "cohort"):
+            levels, value, lo, up = out[effect]
+            sure = np.isin(levels, list(_determined(levels, value, lo, up)))  # what is NULL stays so
+            out[effect] = levels, value, np.where(sure, wide[effect][2], lo), np.where(sure, wide[effect][3], up)
+        return out
+
+    def clustered(self, loans: DataFrame) -> "ApcFit":
+        """This fit with intervals that allow for the same loan counting in every month.
+
+        ``loans`` are the cleaned loan-months in the scope of the cube that the cells were made from. The
+        covariance ``V`` of the parameters becomes ``V M V``, where ``M`` sums the outer products of each
+        loan's contributions to the likelihood's gradient over all loans.
+        """
+        out = copy(self)
+        with am.single_blas_thread():
+            out.clustered_cov = self.cov @ self._gradient_products(loans) @ self.cov
+        return out
+
+    def _gradient_products(self, loans: DataFrame) -> np.ndarray:
+        """``M``, summed where the loans are; only entries by pairs of model parameters reach the driver."""
+        ship_package_code()
+        k, columns = self.design.n_cols, self.design.columns(*self.pos)
+        cells = self.spark.createDataFrame(
+            [(r.month, r.cohort, float(r.mu / r.Y), *map(int, c)) for r, c in zip(self.kept.itertuples(), columns)],
+            "month date, cohort date, expected double, a int, p int, c int")
+        event = F.when(F.col("ppd") >= 2, 1.0).otherwise(0.0)
+        rows = loans.where("balance > 0").withColumn("cohort", F.trunc("orig_date", "MM")).join(F.broadcast(cells), ["month", "cohort"])
+        by_loan = rows.groupBy("loan_id").agg(F.collect_list(F.struct((event - F.col("expected")).alias("r"), "a", "p", "c")).alias("x"))
+
+        def products(batches):
+            total = np.zeros((k, k))
+            for batch in batches:
+                for start in range(0, batch.num_rows, 2000):
+                    x = batch.column("x").slice(start, 2000)
+                    parts, owner = x.flatten(), np.repeat(np.arange(len(x)), np.diff(x.offsets.to_numpy()))
+                    r, *places = (np.asarray(parts.field(i)) for i in range(4))
+                    gradient = np.zeros((len(x), k))
+                    for place in places:
+                        np.add.at(gradient, (owner[place >= 0], place[place >= 0]), r[place >= 0])
+                    total += gradient.T @ gradient
+            i, j = np.nonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(j), pa.array(total[i, j])], ["i", "j", "v"])
+
+        summed = by_loan.select("x").mapInArrow(products, "i long, j long, v double").groupBy("i", "j").agg(F.sum("v").alias("v")).toPandas()
+        out = np.zeros((k, k))
+        out[summed["i"], summed["j"]] = summed["v"]
+        return out
 
     def _rows(self, kind: str, est) -> list:
         by_level = _determined(*est)

@@ -251,6 +251,12 @@ def fit_apc_effects(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAU
     return _shared(spark, warehouse_dir, as_of).apc_effects()
 
 
+def apc_clustered_intervals(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The effects of ``fit_apc_effects`` with intervals that allow for the same loan counting every month."""
+    run = _shared(spark, warehouse_dir, as_of)
+    return run.apc_fit().clustered(vc.vintage_scope(run.clean_snapshots())).effects()
+
+
 def apc_by_segment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     cells = apc.apc_cells(vintage_cube_by_segment(spark, warehouse_dir), SEGMENT)
     return apc.apc_by_segment(cells, SEGMENT)

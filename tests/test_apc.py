@@ -142,3 +142,45 @@ def _dense(fit):
     for row, cols in enumerate(fit.design.columns(*fit.pos)):
         x[row, cols[cols >= 0]] = 1
     return x
+
+
+def _loans(copies=1, n=300):
+    """Made-up loans over 14 months; some stay late for good, so that their months are not new evidence each."""
+    rng, rows = np.random.default_rng(8), []
+    for i in range(n):
+        start, late = int(rng.integers(0, 8)), int(rng.integers(3, 40))
+        for age in range(3, 9):
+            m = start + age
+            row = (date(2000 + m // 12, m % 12 + 1, 1), date(2000, start + 1, 9), 2 if age >= late or rng.random() < 0.1 else None, 5)
+            rows += [(i + n * c, *row) for c in range(copies)]
+    return rows
+
+
+def _clustered(spark, rows):
+    loans = spark.createDataFrame(rows, "loan_id long, month date, orig_date date, ppd int, balance long")
+    cube = loans.groupBy("month", F.trunc("orig_date", "MM").alias("cohort")).agg(
+        F.count_if(F.col("ppd") >= 2).alias("dq2_n"), F.count("*").alias("active_n"))
+    cells = apc.apc_cells(cube.withColumn("mob", F.months_between("month", "cohort").cast("int")), first_period=FIRST)
+    fit = apc.ApcFit(cells, reference_period=date(2000, 8, 1), first_period=FIRST)
+    return fit, fit.clustered(loans)
+
+
+def test_clustered_intervals(spark):
+    rows = _loans()
+    fit, wide = _clustered(spark, rows)
+    cell = {(r.month, r.cohort): (r.mu / r.Y, x) for r, x in zip(fit.kept.itertuples(), _dense(fit))}
+    gradient = {}
+    for loan, month, opened, ppd, _ in rows:
+        expected, x = cell.get((month, opened.replace(day=1)), (0, None))
+        if x is not None:
+            gradient[loan] = gradient.get(loan, 0) + ((ppd == 2) - expected) * x
+    m = sum(np.outer(u, u) for u in gradient.values())
+    np.testing.assert_allclose(wide.clustered_cov, fit.cov @ m @ fit.cov, rtol=1e-8, atol=1e-10)
+
+    def spread(f):
+        return {(r.effect, r.idx): np.log(r.up / r.lo) for r in f.effects().collect() if r.estimate is not None}
+
+    own, clustered, twice = spread(fit), spread(wide), spread(_clustered(spark, _loans(copies=2))[1])
+    assert own.keys() == clustered.keys() and clustered["period", 8] == 0
+    assert np.mean([clustered[k] > own[k] for k in own if k[0] == "cohort"]) > 0.7  # late loans stay late
+    assert all(twice[k] * 2 ** 0.5 == pytest.approx(clustered[k], rel=1e-6) for k in clustered)
