@@ -70,9 +70,12 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, posted: int = 3) ->
     """Pairs ``a``, ``b`` of distinct fingerprints (columns ``fp``, ``rep``) with up to ``max_bits`` differing bits.
 
     ``posted`` bytes make one index key. The pairs found do not depend on it, only how many
-    chance meetings are tallied: 3 suits a hundred million fingerprints, 5 a hundred billion.
+    chance meetings are tallied (up to 7 bits, beyond which no byte need be shared): 3 suits a hundred million fingerprints, 5 a hundred billion.
     """
-    least = 8 - max_bits
+    least = 8 - max_bits  # bytes that a pair is sure to share
+    if least < 1:
+        raise ValueError(f"fingerprints with {max_bits} differing bits need not share any byte")
+    posted = min(posted, least)
     groups = max(1, (least - 1) // (posted - 1)) if posted > 1 else 1
     keys = [k for g in range(groups) for k in combinations(range(g, 8, groups), posted)]
     masks = [sum(255 << 8 * p for p in k) for k in keys]
