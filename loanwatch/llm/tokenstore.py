@@ -32,7 +32,7 @@ from loanwatch.llm.terms import mix
 from loanwatch.session import checkpoint_root, ship_package_code
 
 END_ID = 2
-_REMEMBERED = 600_000  # distinct pieces of text since whose last use a worker forgets those not used again
+_REMEMBERED = 250_000  # distinct pieces of text since whose last use a worker forgets those not used again
 _UNSURE = re.compile(r"\s (?:\s|\Z)")
 _KEYS_PER_INDEX = 1 << 20
 #: How byte-level tokenizers cut texts before they merge bytes: contractions, letters, digits, other marks, white space.
@@ -135,7 +135,7 @@ def encoder_of(tokenizer_json: str) -> Encoder:
     return sys.modules[name]
 
 
-def _runs(texts: pa.Array, size: int = 1 << 23) -> Iterator[list[str]]:
+def _runs(texts: pa.Array, size: int = 1 << 22) -> Iterator[list[str]]:
     """The texts in runs of about ``size`` characters; null is empty."""
     run, total = [], 0
     for text in texts:
