@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's token ids stand in the binary output."""
-    return tokenstore.stored(docs, tokenstore.default_tokenizer())
+    """Where each document's token ids stand in the binary output; workers still hold what earlier stages loaded."""
+    return tokenstore.stored(docs, tokenstore.default_tokenizer(), remembered=250_000)
 
 
 STAGES = [

@@ -32,7 +32,8 @@ from loanwatch.llm.terms import mix
 from loanwatch.session import checkpoint_root, ship_package_code
 
 END_ID = 2
-_REMEMBERED = 250_000  # distinct pieces of text since whose last use a worker forgets those not used again
+#: Distinct pieces of text after which a worker forgets those not used again; about 0.3 GB for each task at once.
+REMEMBERED = 600_000
 _UNSURE = re.compile(r"\s (?:\s|\Z)")
 _KEYS_PER_INDEX = 1 << 20
 #: How byte-level tokenizers cut texts before they merge bytes: contractions, letters, digits, other marks, white space.
@@ -68,6 +69,7 @@ class Encoder:
         self.letters = {b: c for b, c in _byte_letters().items() if b != 10}
         cuts = json.loads(tokenizer_json).get("pre_tokenizer") or {}
         self.cuts_words = cuts.get("type") == "ByteLevel" and cuts.get("use_regex", True) and not cuts.get("add_prefix_space")
+        self.remembered = REMEMBERED
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
@@ -109,7 +111,7 @@ class Encoder:
         pieces = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         coded, bounds = pieces.values.dictionary_encode(), pieces.offsets.to_numpy()
         distinct, place = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
-        if len(self.known) > _REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known, self.before = {}, self.known
         new = set(distinct).difference(self.known)
         if new:
@@ -124,7 +126,7 @@ class Encoder:
         return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-def encoder_of(tokenizer_json: str) -> Encoder:
+def encoder_of(tokenizer_json: str, remembered: int = REMEMBERED) -> Encoder:
     """This worker's encoder, which later tasks use again with all it remembers.
 
     It is kept among the interpreter's modules, since the code of a task is loaded anew each time.
@@ -132,10 +134,11 @@ def encoder_of(tokenizer_json: str) -> Encoder:
     name = f"encoder-{zlib.crc32(tokenizer_json.encode()):08x}"
     if name not in sys.modules:
         sys.modules[name] = Encoder(tokenizer_json)
+    sys.modules[name].remembered = remembered
     return sys.modules[name]
 
 
-def _runs(texts: pa.Array, size: int = 1 << 22) -> Iterator[list[str]]:
+def _runs(texts: pa.Array, size: int) -> Iterator[list[str]]:
     """The texts in runs of about ``size`` characters; null is empty."""
     run, total = [], 0
     for text in texts:
@@ -199,7 +202,7 @@ def slots(keys: np.ndarray, g: np.ndarray) -> np.ndarray:
     return np.where(seed < 0, -seed - 1, _slot(keys, np.maximum(seed, 0), len(g)))
 
 
-def write_store(docs: DataFrame, root: str, tokenizer_json: str, end_id: int = END_ID) -> DataFrame:
+def write_store(docs: DataFrame, root: str, tokenizer_json: str, end_id: int = END_ID, remembered: int = REMEMBERED) -> DataFrame:
     """Write the store of ``docs`` below ``root`` and return its keys: ``doc_id``, ``copy``, ``part``, and ``shard`` starts.
 
     Null texts count as empty and hold the end id alone. Rows with the same ``doc_id`` stand together
@@ -208,13 +211,13 @@ def write_store(docs: DataFrame, root: str, tokenizer_json: str, end_id: int = E
     ship_package_code()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, rows = encoder_of(tokenizer_json), TaskContext.get().partitionId(), []
+        encoder, shard, rows = encoder_of(tokenizer_json, remembered), TaskContext.get().partitionId(), []
         end = np.array([end_id], encoder.type).tobytes()
 
         def payload() -> Iterator[bytes]:
             at, last, copy = 0, None, 0
             for b in batches:
-                encoded = (ids + end for run in _runs(b.column("text")) for ids in encoder.encode(run))
+                encoded = (ids + end for run in _runs(b.column("text"), 14 * remembered) for ids in encoder.encode(run))
                 for doc, data in zip(b.column("doc_id").to_pylist(), encoded):
                     copy, last = (copy + 1 if doc == last else 0), doc
                     n = len(data) // encoder.type.itemsize
@@ -279,15 +282,16 @@ def read_store(keys: DataFrame, root: str, width: int = 2) -> DataFrame:
         read, "doc_id long, shard long, place long, n_tokens long, ids_crc32 long")
 
 
-def stored(docs: DataFrame, tokenizer_path: str, root: str | None = None) -> DataFrame:
+def stored(docs: DataFrame, tokenizer_path: str, root: str | None = None, remembered: int = REMEMBERED) -> DataFrame:
     """Write a store of ``docs`` and describe each document from what is read back.
 
     ``root`` is the store's folder, a new one below the shared checkpoint folder unless given. Returns ``doc_id``,
     ``start`` (ids of all documents before it), ``n_tokens`` with the end id, ``ids_crc32`` and ``shard``.
+    Fewer ``remembered`` pieces take less memory and more time; the ids are the same.
     """
     root = root or f"{checkpoint_root(docs.sparkSession)}/tokens-{uuid.uuid4().hex}"
     with open(tokenizer_path, encoding="utf-8") as f:
-        keys = write_store(docs, root, f.read())
+        keys = write_store(docs, root, f.read(), remembered=remembered)
     rows = saved(read_store(keys, root))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row for each shard
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("n")).select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
