@@ -1,13 +1,19 @@
 import os
 import tempfile
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from loanwatch.operators import features as fe
 from loanwatch.operators import forecast as fc
+from loanwatch.operators.vintage import as_of_range
+from loanwatch.plans.monthly import ForecastRun
+from loanwatch.sources.stage import Workspace
+from loanwatch.sources.tables import InputTables
 
 PRED = [f"x{i}_lag6" for i in range(4)]
 
@@ -62,3 +68,19 @@ def test_too_few_training_months_fail_with_both_counts():
     fc.check_months(5, 12)
     with pytest.raises(ValueError, match="has 2 besides 12 holdout months"):
         fc.check_months(2, 12)
+
+
+def test_revised_value_missing_from_the_feed(spark, monkeypatch):
+    """The forest is trained on series with revised housing values, and scores series where one is still missing."""
+    monkeypatch.setattr(fc, "forest_cv", partial(fc.forest_cv, num_trees=5))
+    as_of, rng = date(2010, 12, 1), np.random.default_rng(5)
+    months = as_of_range(date(2005, 1, 1), as_of)
+    values = [(m, *map(float, rng.uniform(1, 2, len(fe.ALIGNED_COLUMNS) - 1))) for m in months]
+    ahead = [(m, *[None] * (len(fe.ALIGNED_COLUMNS) - 1)) for m in as_of_range(date(2011, 1, 1), date(2011, 6, 1))]
+    revised = spark.createDataFrame(values + ahead, "month date, " + ", ".join(f"{c} double" for c in fe.ALIGNED_COLUMNS[1:]))
+    ws = Workspace.fresh(spark, "revised")
+    ws.write(revised, "training_series")
+    ws.write(revised.withColumn("housing_index", F.when(F.col("month") != date(2010, 8, 1), F.col("housing_index"))), "aligned_series")
+    ws.write(spark.range(1), "vintage_cube")
+    run = ForecastRun(InputTables(spark, ws.root), ws, as_of, reuse=True)
+    assert {r.as_of for r in run.forecasts().collect()} == {as_of}
