@@ -84,3 +84,6 @@ def test_revised_value_missing_from_the_feed(spark, monkeypatch):
     ws.write(spark.range(1), "vintage_cube")
     run = ForecastRun(InputTables(spark, ws.root), ws, as_of, reuse=True)
     assert {r.as_of for r in run.forecasts().collect()} == {as_of}
+    scored = run.scored()
+    frame_months = run.model_frame().count()
+    assert frame_months > 12 and fc.forecast_long_form(scored).count() == 2 * frame_months
