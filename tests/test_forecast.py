@@ -88,3 +88,4 @@ def test_revised_value_missing_from_the_feed(spark, monkeypatch):
     frame_months = run.model_frame().count()
     assert frame_months > 12 and fc.forecast_long_form(scored).count() == 2 * frame_months
     assert run.alerts().where("key = 'pred' and level is null").isEmpty()
+    assert run.forecast_archive().count() == 2 * frame_months
