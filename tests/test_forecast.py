@@ -89,3 +89,4 @@ def test_revised_value_missing_from_the_feed(spark, monkeypatch):
     assert frame_months > 12 and fc.forecast_long_form(scored).count() == 2 * frame_months
     assert run.alerts().where("key = 'pred' and level is null").isEmpty()
     assert run.forecast_archive().count() == 2 * frame_months
+    assert {r.month for r in fc.latest_forecast(run.alerts()).collect()} == {as_of, date(2011, 6, 1)}
