@@ -92,3 +92,4 @@ def test_revised_value_missing_from_the_feed(spark, monkeypatch):
     assert {r.month for r in fc.latest_forecast(run.alerts()).collect()} == {as_of, date(2011, 6, 1)}
     resumed = ForecastRun(run.tables, ws, as_of, reuse=True)
     assert resumed.forecast_archive().count() == 2 * frame_months and "model_frame" not in resumed.built
+    assert scored.where("pred is null").isEmpty() and scored.where("actual is null").count() == 6
