@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import same_rows
+from loanwatch.plans import closes
 from loanwatch.plans import entrypoints as ep
 from loanwatch.plans.monthly import MonthlyRun
 from loanwatch.sources.stage import Workspace
@@ -93,3 +94,15 @@ def test_a_close_sees_nothing_later(spark, warehouse):
     assert seen.indicators.agg(F.max("time")).first()[0] <= "201906"
     assert seen.housing.count() == min(402, InputTables(spark, warehouse).housing.count())
     assert seen.exposure_history.agg(F.max("month")).first()[0] <= date(2019, 6, 1)
+
+
+def test_loans_seen_at_each_close_equal_those_of_its_own_tables(spark, warehouse):
+    tables, closes_at = InputTables(spark, warehouse), [date(2019, 3, 1), date(2019, 6, 1), date(2019, 9, 1)]
+    ws = Workspace.fresh(spark, "seen")
+    seen = closes._loans_seen(tables, ws, closes_at[-1])
+    for as_of in closes_at:
+        own = MonthlyRun(tables_at_close(tables, as_of), Workspace(spark, ws.path(str(as_of))), as_of)
+        for name, stage in seen(as_of).items():
+            expected = own.clean_snapshots() if name == "clean_snapshots" else own.enriched_loans()
+            assert stage.columns == expected.columns
+            assert expected.count() and stage.exceptAll(expected).isEmpty() and expected.exceptAll(stage).isEmpty()
