@@ -184,3 +184,14 @@ def test_clustered_intervals(spark):
     assert own.keys() == clustered.keys() and clustered["period", 8] == 0
     assert np.mean([clustered[k] > own[k] for k in own if k[0] == "cohort"]) > 0.7  # late loans stay late
     assert all(twice[k] * 2 ** 0.5 == pytest.approx(clustered[k], rel=1e-6) for k in clustered)
+
+
+def test_loans_are_shuffled_as_one_number_a_month(spark):
+    rows = _loans()
+    fit, _ = _clustered(spark, rows)
+    loans = spark.createDataFrame(rows, "loan_id long, month date, orig_date date, ppd int, balance long")
+    by_loan = fit._cells_by_loan(loans)
+    assert by_loan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert by_loan.schema["x"].dataType.simpleString() == "array<int>"
+    kept = {(r.month, r.cohort) for r in fit.kept.itertuples()}
+    assert sum(len(r.x) for r in by_loan.collect()) == sum((m, o.replace(day=1)) in kept and b > 0 for _, m, o, _, b in rows)
