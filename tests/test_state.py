@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,7 @@ def test_months_close_from_the_history_of_the_run_before(spark, warehouse):
 def test_changed_input_is_read_again(spark, data_root):
     folder = f"{Workspace.fresh(spark, 'inputs').root}/tables"
     shutil.copytree(f"{data_root}/odd", folder)
+    Path(folder).chmod(0o755)  # the tables may lie in a read-only folder
     before = ep.apc_cells(spark, folder).count()
     assert ep.apc_cells(spark, folder).count() == before
     loans = spark.read.parquet(f"{data_root}/odd/loan_snapshots.parquet").where("area_code < 'A05'")
