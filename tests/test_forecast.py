@@ -93,3 +93,22 @@ def test_revised_value_missing_from_the_feed(spark, monkeypatch):
     resumed = ForecastRun(run.tables, ws, as_of, reuse=True)
     assert resumed.forecast_archive().count() == 2 * frame_months and "model_frame" not in resumed.built
     assert scored.where("pred is null").isEmpty() and scored.where("actual is null").count() == 6
+
+
+def test_no_training_month_is_lost_for_a_predictor_left_out(spark):
+    """Housing trends are unknown at the forecast date without revised values; an older gap in them costs no month."""
+    as_of, rng, names = date(2010, 12, 1), np.random.default_rng(5), fe.ALIGNED_COLUMNS[1:]
+    rows = [(m, *(map(float, rng.uniform(1, 2, len(names))) if m <= as_of else [None] * len(names)))
+            for m in as_of_range(date(2005, 1, 1), date(2011, 6, 1))]
+    known = spark.createDataFrame(rows, "month date, " + ", ".join(f"{c} double" for c in names))
+
+    def without(month):
+        return known.withColumn("housing_index", F.when(F.col("month") != month, F.col("housing_index")))
+
+    ws = Workspace.fresh(spark, "gaps")
+    ws.write(without(date(2008, 6, 1)), "training_series")
+    ws.write(without(date(2010, 8, 1)), "aligned_series")
+    run = ForecastRun(InputTables(spark, ws.root), ws, as_of, reuse=True)
+    months = [r.month for r in run.training_frame().orderBy("month").collect()]
+    assert months == as_of_range(date(2008, 1, 1), date(2011, 6, 1))
+    assert fc.predictors_of(run.training_frame()) == fc.predictors_of(run.model_frame())
